@@ -15,10 +15,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A count field: one or more ASCII digits (its value must also fit 64 bits).
-COUNT_FIELD_PATTERN = r"^[0-9]+$"
+COUNT_FIELD = r"[0-9]+"
 # A mean or variance field: optional sign, digits with an optional point,
 # optional exponent with E or e. No spaces.
-DECIMAL_FIELD_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_FIELD = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# The five numbers after the tab: three counts, then mean and variance.
+STATS_VALUE_PATTERN = f"^{COUNT_FIELD},{COUNT_FIELD},{COUNT_FIELD},{DECIMAL_FIELD},{DECIMAL_FIELD}$"
 
 # Reasons a text line is not a statistics line, in the order they are checked.
 REJECT_REASONS = ["no_tab", "empty_word", "field_count", "not_number", "bad_counts"]
@@ -80,6 +82,29 @@ def counts_are_consistent(
     return (p >= 1) & (p <= t) & (t <= s)
 
 
+def stats_line_fields(line: Column | str = "line") -> dict[str, Column]:
+    """Field expressions of a line, meaningful for lines that pass ``is_stats_line``."""
+    ln = _c(line)
+    fields = F.split(F.substr(ln, F.instr(ln, "\t") + 1), ",", -1)
+    out = {"word": F.substring_index(ln, "\t", 1)}
+    for i, name in enumerate(["para_count", "total_count", "sum_squares"]):
+        out[name] = F.get(fields, i).try_cast("bigint")
+    for i, name in ((3, "mean"), (4, "variance")):
+        out[name] = F.get(fields, i).try_cast("double")
+    return out
+
+
+def is_stats_line(line: Column | str = "line") -> Column:
+    """True for a valid statistics line (the checks of ``parsed_stats_line`` in one test)."""
+    ln = _c(line)
+    tab = F.instr(ln, "\t")
+    f = stats_line_fields(ln)
+    ok = (tab > 1) & F.substr(ln, tab + 1).rlike(STATS_VALUE_PATTERN)
+    for name in ["para_count", "total_count", "sum_squares", "mean", "variance"]:
+        ok = ok & f[name].isNotNull()
+    return F.coalesce(ok & counts_are_consistent(f["para_count"], f["total_count"], f["sum_squares"]), F.lit(False))
+
+
 def parsed_stats_line(line: Column | str = "line") -> Column:
     """Parse a text output line into a struct with its fields and a verdict.
 
@@ -92,10 +117,10 @@ def parsed_stats_line(line: Column | str = "line") -> Column:
     word = F.substring_index(ln, "\t", 1)
     rest = F.substr(ln, tab + 1)
     fields = F.split(rest, ",", -1)
-    f = [F.get(fields, i) for i in range(5)]
-    counts = [F.when(x.rlike(COUNT_FIELD_PATTERN), x.try_cast("bigint")) for x in f[:3]]
-    decimals = [F.when(x.rlike(DECIMAL_FIELD_PATTERN), x.try_cast("double")) for x in f[3:]]
-    numbers_ok = F.lit(True)
+    shaped = rest.rlike(STATS_VALUE_PATTERN)
+    counts = [F.when(shaped, F.get(fields, i).try_cast("bigint")) for i in range(3)]
+    decimals = [F.when(shaped, F.get(fields, i).try_cast("double")) for i in range(3, 5)]
+    numbers_ok = shaped
     for v in counts + decimals:
         numbers_ok = numbers_ok & v.isNotNull()
     reason = (

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default count-min shape: 2^21 buckets in each of 5 rows. The expected
@@ -86,9 +86,37 @@ def count_min_estimates(
     width: int = DEFAULT_CMS_WIDTH,
     depth: int = DEFAULT_CMS_DEPTH,
     out: str = "estimate",
+    distinct_items: bool = False,
 ) -> DataFrame:
-    """Estimated count of every distinct ``item`` of ``items`` from a count-min table."""
-    probes = items.select(item).distinct().select(item, F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
+    """Estimated count of every distinct ``item`` of ``items`` from a count-min table.
+
+    ``distinct_items`` says that ``items`` holds each item once already.
+    """
+    keys = items.select(item) if distinct_items else items.select(item).distinct()
+    probes = keys.select(item, F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
     probes = probes.select(item, "row", _bucket(item, "row", width).alias("bucket"))
     hits = probes.join(sketch, on=["row", "bucket"], how="left")
     return hits.groupBy(item).agg(F.min(F.coalesce(F.col("count"), F.lit(0))).cast("bigint").alias(out))
+
+
+def count_min_estimates_of_counts(
+    counts: DataFrame,
+    item: str = "word",
+    weight: str = "count",
+    width: int = DEFAULT_CMS_WIDTH,
+    depth: int = DEFAULT_CMS_DEPTH,
+    out: str = "estimate",
+) -> DataFrame:
+    """Count-min estimate of every item of a table of per-item counts.
+
+    Equal to building the sketch with ``count_min_table(counts, item, weight)``
+    and probing it with every item, but done as one chain: each item's
+    bucket in every row gets the bucket's total through a window over
+    ``(row, bucket)`` (a bucket holds only the few items hashed to it), then
+    the minimum is taken per item. No join, and the counts are read once.
+    """
+    rows = F.sequence(F.lit(0), F.lit(depth - 1))
+    cells = counts.select(F.col(item), F.col(weight).cast("bigint").alias("w"), F.explode(rows).alias("row"))
+    cells = cells.withColumn("bucket", _bucket(item, "row", width))
+    bucket_total = F.sum("w").over(Window.partitionBy("row", "bucket"))
+    return cells.select(item, bucket_total.alias("total")).groupBy(item).agg(F.min("total").alias(out))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexstats.functions.stats import counts_are_consistent, parsed_stats_line
+from lexstats.functions.stats import counts_are_consistent, is_stats_line, parsed_stats_line, stats_line_fields
 from lexstats.operators.moments import MOMENT_COLUMNS
 
 RUN_KEY = ["run_id", "word", *MOMENT_COLUMNS]
@@ -48,14 +48,9 @@ def parse_stat_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 def valid_stat_lines(lines: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:
     """Typed statistics of the lines that parse: ``keep…, word, counts, mean, variance``."""
     cols = list(keep if keep is not None else ["run_id", "part_file"])
-    parsed = parse_stat_lines(lines, line)
-    return parsed.where(F.col("p.reason").isNull()).select(
-        *cols,
-        F.col("p.word").alias("word"),
-        *[F.col(f"p.{c}").alias(c) for c in MOMENT_COLUMNS],
-        F.col("p.mean").alias("mean"),
-        F.col("p.variance").alias("variance"),
-    )
+    fields = stats_line_fields(line)
+    names = ["word", *MOMENT_COLUMNS, "mean", "variance"]
+    return lines.where(is_stats_line(line)).select(*cols, *[fields[n].alias(n) for n in names])
 
 
 def stat_line_rejects(lines: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:

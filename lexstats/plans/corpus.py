@@ -188,13 +188,17 @@ def frequent_words_approx(spark: SparkSession, tables_dir: str, share: float = 0
     """``word, est_para_count`` for the words found in at least ``share`` of all paragraphs.
 
     Paragraph counts per word and the paragraph total come from one
-    aggregation (the total as its marker row); the total is applied as a
-    scalar subquery over the same shuffle, so the corpus is scanned once.
-    The counts reported are exact, which lies within any error allowance.
+    aggregation, the total as its marker group (the only group whose
+    smallest tf is 0). The total is applied as a scalar subquery over the
+    same aggregation; both select their group with a filter on an aggregate,
+    which keeps the two plans identical below it so the shuffle is computed
+    once. The counts reported are exact, which lies within any error
+    allowance.
     """
-    marked = C.marked_moments(_paragraphs(spark, tables_dir, position=None)).select("word", "para_count")
-    total = marked.where(F.col("word").isNull()).select(F.col("para_count")).scalar()
-    words = marked.where(F.col("word").isNotNull())
+    tf = W.marked_term_frequencies(_paragraphs(spark, tables_dir, position=None))
+    counted = tf.groupBy("word").agg(F.count(F.lit(1)).alias("para_count"), F.min("tf").alias("min_tf"))
+    total = counted.where(F.col("min_tf") == 0).select("para_count").scalar()
+    words = counted.where(F.col("min_tf") > 0)
     return words.where(F.col("para_count") >= F.lit(share) * total).select(
         "word", F.col("para_count").alias("est_para_count")
     )
@@ -209,8 +213,11 @@ def approx_word_para_counts(
     """``word, est_para_count`` from a count-min sketch of (paragraph, word) pairs.
 
     Estimates never fall below the true paragraph count. The sketch is a
-    table that merges with sketches of other slices by adding counts.
+    table (``operators.sketches.count_min_table``) that merges with sketches
+    of other slices by adding counts. Here it is applied to the pair counts
+    per word, which gives exactly the sketch of adding every pair one by one
+    (the sketch is linear) while reading the corpus once.
     """
     pairs = _distinct_words_per_paragraph(spark, tables_dir)
-    sketch = S.count_min_table(pairs, "word", width=width, depth=depth)
-    return S.count_min_estimates(sketch, pairs, "word", width=width, depth=depth, out="est_para_count")
+    per_word = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("pairs"))
+    return S.count_min_estimates_of_counts(per_word, "word", "pairs", width=width, depth=depth, out="est_para_count")
