@@ -11,8 +11,9 @@
   merged with earlier runs' text output.
 
 Output folders must not exist: a job refuses to overwrite one and raises
-before reading any input, except the table conversion, which replaces its
-outputs so that a rerun after a stop never duplicates rows. The counters are
+before reading any input, except the table conversion, whose outputs are
+replaceable (see ``sources.committed``) so that a rerun after a stop never
+duplicates rows. The counters are
 computed from the aggregated data (never from accumulators), returned, and
 stored beside the output in ``_counters`` (hidden from readers of the
 output). The aggregated result is checkpointed once, because both the output
@@ -33,6 +34,7 @@ from lexstats.operators import moments as M
 from lexstats.operators import validation as V
 from lexstats.operators import words as W
 from lexstats.session import path_exists
+from lexstats.sources.committed import read_committed, write_committed
 from lexstats.sources.stats_files import read_stats_text, write_stats_text
 from lexstats.sources.text_files import read_text_lines, split_path_list
 
@@ -144,12 +146,14 @@ def run_merge_saved_stats_job(spark: SparkSession, saved: DataFrame, output_path
 def run_stat_lines_to_table_job(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Typed table of the parseable lines, and a quarantine of the rest with reasons.
 
-    Both outputs are replaced on a rerun, so a job restarted after a stop
-    never duplicates rows.
+    Both outputs are replaceable (``sources.committed``): a rerun, for
+    instance after a stop, commits a complete new copy that replaces the
+    previous one, so rows are never duplicated and nothing is deleted. Read
+    them with ``read_committed``.
     """
-    V.valid_stat_lines(lines).write.mode("overwrite").parquet(table_path)
-    V.stat_line_rejects(lines).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(table_path)
+    write_committed(V.valid_stat_lines(lines), table_path)
+    write_committed(V.stat_line_rejects(lines), quarantine_path)
+    return read_committed(spark, table_path)
 
 
 def run_chained_statistics_job(

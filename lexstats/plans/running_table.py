@@ -2,14 +2,15 @@
 
 The table lives in one folder::
 
-    <root>/version=<n>/   Parquet snapshot n (word, counts, mean, variance)
+    <root>/_v<n>-<id>/    Parquet snapshot n (word, counts, mean, variance)
     <root>/_log/           one JSON record per committed batch
 
 Applying a batch of moments writes snapshot n+1 = snapshot n with the
 batch's counts added per word (new words inserted, others kept, mean and
-variance recomputed), then appends the batch's record to the log. A snapshot
-counts only once its log record exists, so a run stopped between the two
-steps leaves the table at n and the retry rewrites n+1. A batch id already in
+variance recomputed) into a fresh folder, then appends the batch's record,
+naming that folder, to the log. A snapshot counts only once its log record
+exists, so a run stopped between the two steps leaves the table at n and the
+retry writes another folder; nothing is ever deleted. A batch id already in
 the log is skipped, which makes re-applying a batch a no-op.
 
 ``IncrementalWordStatistics`` drives such a table from a line table that
@@ -23,6 +24,7 @@ One writer per table is assumed.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
@@ -33,7 +35,7 @@ from lexstats.operators import moments as M
 from lexstats.operators import words as W
 from lexstats.sources.stats_files import STATISTICS_SCHEMA
 
-LOG_SCHEMA = "version BIGINT, batch_id STRING, upper_micros BIGINT, committed_at TIMESTAMP"
+LOG_SCHEMA = "version BIGINT, folder STRING, batch_id STRING, upper_micros BIGINT, committed_at TIMESTAMP"
 
 
 class StatisticsTable:
@@ -45,15 +47,19 @@ class StatisticsTable:
         self.log_path = f"{self.root}/_log"
 
     def log(self) -> DataFrame:
-        """Committed batches: ``version, batch_id, upper, committed_at``."""
+        """Committed batches: ``version, folder, batch_id, upper_micros, committed_at``."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _latest(self) -> tuple[int, int | None]:
-        row = self.log().agg(F.max("version").alias("v"), F.max("upper_micros").alias("u")).first()
-        return (int(row["v"]) if row["v"] is not None else 0), row["u"]
+    def _latest(self) -> tuple[int, str | None, int | None]:
+        row = self.log().agg(
+            F.max("version").alias("v"),
+            F.max_by("folder", "version").alias("f"),
+            F.max("upper_micros").alias("u"),
+        ).first()
+        return (int(row["v"]) if row["v"] is not None else 0), row["f"], row["u"]
 
     def version(self) -> int:
         """Number of the current snapshot (0 when nothing was committed)."""
@@ -61,17 +67,19 @@ class StatisticsTable:
 
     def last_upper(self) -> int | None:
         """Largest window bound (microseconds since the epoch) recorded by incremental batches."""
-        return self._latest()[1]
+        return self._latest()[2]
 
     def has_batch(self, batch_id: str) -> bool:
         return self.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def read(self) -> DataFrame:
         """The current statistics."""
-        v = self.version()
-        if v == 0:
+        return self._read(self._latest()[1])
+
+    def _read(self, folder: str | None) -> DataFrame:
+        if folder is None:
             return self.spark.createDataFrame([], STATISTICS_SCHEMA)
-        return self.spark.read.schema(STATISTICS_SCHEMA).parquet(f"{self.root}/version={v}")
+        return self.spark.read.schema(STATISTICS_SCHEMA).parquet(f"{self.root}/{folder}")
 
     def apply(self, moments: DataFrame, batch_id: str, upper: int | None = None) -> bool:
         """Fold a batch of ``word, para_count, total_count, sum_squares`` into the table.
@@ -80,11 +88,12 @@ class StatisticsTable:
         """
         if self.has_batch(batch_id):
             return False
-        v = self.version()
-        current = self.read().select("word", *M.MOMENT_COLUMNS)
+        v, folder, _ = self._latest()
+        current = self._read(folder).select("word", *M.MOMENT_COLUMNS)
         merged = M.merge_word_statistics(current, moments.select("word", *M.MOMENT_COLUMNS))
-        merged.select(*STATISTICS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/version={v + 1}")
-        record = [(v + 1, batch_id, upper, datetime.now(timezone.utc))]
+        new_folder = f"_v{v + 1}-{uuid.uuid4().hex}"
+        merged.select(*STATISTICS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{new_folder}")
+        record = [(v + 1, new_folder, batch_id, upper, datetime.now(timezone.utc))]
         self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         return True
 

@@ -1,15 +1,18 @@
 """An idempotent change-log sink for streaming aggregations.
 
 A streaming aggregation in update mode emits, per micro-batch, the rows of
-the keys that changed, each carrying the key's full running value. The sink
-writes every micro-batch to its own folder ``batch_id=<n>`` (replacing it if
-the batch is re-run after a failure, so a batch is never counted twice).
-The current table is the latest row per key across all batches, which
+the keys that changed, each carrying the key's full running value (not a
+delta). The sink writes every micro-batch attempt to its own fresh folder
+``batch_id=<n>/attempt=<id>``; nothing is overwritten or deleted. A batch
+that Spark re-runs after a failure produces the same running values again,
+so a second (or partial) attempt can never make a key count twice. The
+current table is the latest row per key across all batches, which
 ``latest_rows`` computes with one grouped ``max_by``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
@@ -32,6 +35,6 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     if schema is not None:
         reader = reader.schema(schema)
     log = reader.option("basePath", path).parquet(path)
-    values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
+    values = [c for c in log.columns if c not in set(keys) | {"batch_id", "attempt"}]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

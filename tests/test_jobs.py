@@ -80,10 +80,17 @@ def test_merge_jobs_quarantine_rejects(spark, tables_small, scratch):
 
 def test_table_conversion_replaces_on_rerun(spark, tables_small, scratch):
     lines = table(spark, tables_small, "stat_lines")
+    from lexstats.sources.committed import read_committed, write_committed
+
+    # A run stopped half-way leaves an uncommitted attempt that readers never see.
+    lines.limit(3).write.parquet(f"{scratch}/t/_attempt-stopped")
     first = J.run_stat_lines_to_table_job(spark, lines, f"{scratch}/t", f"{scratch}/q").count()
     second = J.run_stat_lines_to_table_job(spark, lines, f"{scratch}/t", f"{scratch}/q").count()
-    quarantined = spark.read.parquet(f"{scratch}/q").count()
+    quarantined = read_committed(spark, f"{scratch}/q").count()
     assert first == second and first + quarantined == lines.count()
+    write_committed(lines.limit(2), f"{scratch}/other")
+    write_committed(lines.limit(5), f"{scratch}/other")
+    assert read_committed(spark, f"{scratch}/other").count() == 5
 
 
 def test_chained_job_equals_merge_of_parts(spark, tables_small):
