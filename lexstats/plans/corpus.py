@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexstats.functions.stats import stats_record as stats_record_col
@@ -221,3 +221,55 @@ def approx_word_para_counts(
     pairs = _distinct_words_per_paragraph(spark, tables_dir)
     per_word = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("pairs"))
     return S.count_min_estimates_of_counts(per_word, "word", "pairs", width=width, depth=depth, out="est_para_count")
+
+
+def word_dispersion_report(
+    spark: SparkSession, tables_dir: str, top: int = 100, min_paragraphs: int = 10
+) -> DataFrame:
+    """The ``top`` words spread most unevenly over the paragraphs that contain them.
+
+    Among words found in at least ``min_paragraphs`` paragraphs, ranked by
+    variance of their per-paragraph count (highest first, ties by word
+    bytes): ``rank, word, para_count, total_count, mean, variance``. The
+    limit is the report's purpose; Spark keeps the best ``top`` rows per task
+    and merges those, so no task ever sees more than ``top`` rows per input
+    partition.
+    """
+    stats = word_statistics(spark, tables_dir).where(F.col("para_count") >= min_paragraphs)
+    best = stats.orderBy(F.col("variance").desc(), F.col("word")).limit(top)
+    ranked = best.select(
+        F.row_number().over(Window.orderBy(F.col("variance").desc(), F.col("word"))).cast("bigint").alias("rank"),
+        "word",
+        "para_count",
+        "total_count",
+        "mean",
+        "variance",
+    )
+    return ranked
+
+
+# Paragraph sizes are bucketed by powers of two: 0, 1, 2-3, 4-7, 8-15, …
+def _size_bucket(tokens: F.Column) -> F.Column:
+    n = tokens.cast("bigint")
+    guess = F.pow(F.lit(2.0), F.floor(F.log2(n))).cast("bigint")
+    # log2 is a floating-point estimate; step to the power of two at or below n.
+    exact = F.when(guess > n, F.floor(guess / 2)).when(guess * 2 <= n, guess * 2).otherwise(guess)
+    return F.when(n == 0, F.lit(0)).otherwise(exact).cast("bigint")
+
+
+def paragraph_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How paragraphs are distributed by size, to spot empty, junk and giant lines.
+
+    One row per size bucket: ``min_tokens`` (0, 1, 2, 4, 8, … — a bucket holds
+    sizes up to twice its start), ``paragraphs`` in the bucket, their
+    ``tokens`` and the ``largest`` paragraph size seen in it.
+    """
+    sizes = W.paragraph_token_counts(_paragraphs(spark, tables_dir, position=None), "text")
+    return (
+        sizes.groupBy(_size_bucket(F.col("tokens")).alias("min_tokens"))
+        .agg(
+            F.count(F.lit(1)).alias("paragraphs"),
+            F.sum("tokens").alias("tokens"),
+            F.max("tokens").alias("largest"),
+        )
+    )

@@ -105,3 +105,24 @@ def test_corpus_totals_agree_with_other_queries(spark, tables_small):
 def test_sorted_statistics_follow_utf8_bytes(spark, tables_small):
     words = [r.word for r in Q.sorted_word_statistics(spark, tables_small).collect()]
     assert words == sorted(words, key=lambda w: w.encode("utf-8"))
+
+
+def test_paragraph_length_buckets(spark, scratch):
+    import os
+
+    from lexstats.plans import corpus as corpus_queries
+
+    # Made-up lines of 0, 1, 2, 3, 4, 7, 8 and 1025 words.
+    sizes = [0, 1, 2, 3, 4, 7, 8, 1025]
+    rows = [(i, f"f{i}", " ".join(["w"] * n)) for i, n in enumerate(sizes)]
+    folder = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, "line_id bigint, file_path string, text string").write.parquet(f"{folder}/corpus_lines.parquet")
+    got = sorted(tuple(r) for r in corpus_queries.paragraph_length_histogram(spark, folder).collect())
+    assert got == [(0, 1, 0, 0), (1, 1, 1, 1), (2, 2, 5, 3), (4, 2, 11, 7), (8, 1, 8, 8), (1024, 1, 1025, 1025)]
+
+
+def test_dispersion_report_is_ranked(spark, tables_small):
+    rows = Q.word_dispersion_report(spark, tables_small, top=5, min_paragraphs=2).collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
+    assert all(a.variance >= b.variance for a, b in zip(rows, rows[1:]))
+    assert all(r.para_count >= 2 for r in rows)
