@@ -18,6 +18,8 @@ import argparse
 import json
 import sys
 
+from pyspark.sql import SparkSession
+
 from lexstats.plans import jobs as J
 from lexstats.session import build_session
 from lexstats.sources.text_files import split_path_list
@@ -42,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    owned = SparkSession.getActiveSession() is None
     spark = build_session()
     try:
         if args.job == "word-statistics":
@@ -67,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"lexstats: {args.job} failed: {exc}", file=sys.stderr)
         return 1
     finally:
-        spark.stop()
+        if owned:
+            spark.stop()
 
 
 if __name__ == "__main__":

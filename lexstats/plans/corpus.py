@@ -163,8 +163,8 @@ def read_multi_path(
     """
     rows = table(spark, tables_dir, CORPUS).select("file_path", "line_no", "text")
     listed = rows.select("file_path").distinct()
-    extra = spark.createDataFrame([(p,) for p in repeated], "file_path string")
-    listing = listed.unionByName(extra)
+    extra = spark.range(1).select(F.explode(F.array(*[F.lit(p) for p in repeated]).cast("array<string>")).alias("file_path"))
+    listing = listed.unionByName(extra) if repeated else listed
     return rows.join(listing, on="file_path", how="inner").select("file_path", "line_no", "text")
 
 

@@ -122,3 +122,13 @@ def test_statistics_in_memory_merge(spark):
     a = M.word_statistics(texts(spark, ["x y", "x"]))
     b = M.word_statistics(texts(spark, ["x x"]))
     assert as_dict(M.merge_word_statistics(a, b))["x"][:3] == (3, 4, 6)
+
+
+def test_command_line_reports_counters_and_fails_on_existing_output(spark, scratch, capsys):
+    from lexstats import cli
+
+    src = _write(f"{scratch}/in.txt", FOUR_LINES)
+    assert cli.main(["word-statistics", "--input", src, "--output", f"{scratch}/out"]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"input_documents": 4, "output_words": 8, "input_words": 4}
+    assert cli.main(["word-statistics", "--input", src, "--output", f"{scratch}/out"]) == 1
+    assert "already exists" in capsys.readouterr().err
