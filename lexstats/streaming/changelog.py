@@ -8,6 +8,12 @@ that Spark re-runs after a failure produces the same running values again,
 so a second (or partial) attempt can never make a key count twice. The
 current table is the latest row per key across all batches, which
 ``latest_rows`` computes with one grouped ``max_by``.
+
+``compact`` keeps that read short for a long-running stream: it stores the
+latest rows up to the newest batch as a snapshot in a fresh hidden folder and
+commits it; readers then combine the newest committed snapshot with only the
+batches after it (pruned by the ``batch_id`` partition column). Old batch
+folders stay untouched.
 """
 
 from __future__ import annotations
@@ -15,26 +21,87 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexstats.sources.committed import latest_attempt, write_committed
+
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<n>``."""
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+        # Marks the batch complete; compaction only covers marked batches.
+        marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+        marker.write.mode("errorifexists").json(f"{root}/_done/{batch_id}-{attempt}")
 
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+def _batches(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", path).parquet(path).drop("attempt")
+    except AnalysisException:
+        return None
+
+
+def _snapshot(spark: SparkSession, path: str) -> tuple[DataFrame | None, int | None]:
+    try:
+        last = latest_attempt(spark, f"{path.rstrip('/')}/_compacted")
+    except AnalysisException:
+        last = None
+    if last is None:
+        return None, None
+    snap = spark.read.parquet(last)
+    upto = snap.select("upto").first()
+    snap = snap.drop("upto").withColumn("batch_id", F.lit(-1).cast("int"))
+    return snap, (None if upto is None else upto[0])
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The latest row of every key in a change log (columns as written)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    log = reader.option("basePath", path).parquet(path)
-    values = [c for c in log.columns if c not in set(keys) | {"batch_id", "attempt"}]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    snap, upto = _snapshot(spark, path)
+    batches = _batches(spark, path)
+    if batches is not None and upto is not None:
+        batches = batches.where(F.col("batch_id") > upto)
+    parts = [d for d in (snap, batches) if d is not None]
+    if not parts:
+        raise FileNotFoundError(f"no change-log data at {path}")
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _last_done(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.schema("batch_id BIGINT").json(f"{path.rstrip('/')}/_done/*").agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str | None:
+    """Store the latest rows of the completed batches as a committed snapshot.
+
+    Returns the snapshot folder, or None when no batch is complete. Safe to
+    run while the stream writes: only batches marked complete are covered,
+    and everything after them is read on top of the snapshot.
+    """
+    done = _last_done(spark, path)
+    if done is None:
+        return None
+    snap, upto = _snapshot(spark, path)
+    batches = _batches(spark, path)
+    if batches is not None:
+        low = upto if upto is not None else -1
+        batches = batches.where((F.col("batch_id") > low) & (F.col("batch_id") <= done))
+    parts = [d for d in (snap, batches) if d is not None]
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id")).alias("v"))
+    rows = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    return write_committed(rows.withColumn("upto", F.lit(done).cast("bigint")), f"{path.rstrip('/')}/_compacted")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexstats.operators import moments as M
 from lexstats.sources.stats_files import SAVED_STATS_SCHEMA
 from lexstats.streaming import word_stats as S
+from lexstats.streaming.changelog import compact
 from tests.helpers import as_dict, texts
 
 SCHEMA = "text string"
@@ -25,11 +26,16 @@ def test_stream_restarts_without_loss_or_repeats(spark, scratch):
     for i, part in enumerate(batches[:2]):
         texts(spark, part).write.parquet(f"{src}/{i:03d}")
     _drain(S.start_word_statistics(S.file_stream(spark, f"{src}/*", SCHEMA), log, ck, available_now=True))
+    first_half = texts(spark, [t for b in batches[:2] for t in b])
+    assert compact(spark, log, ["word"]) is not None
+    assert as_dict(S.read_statistics(spark, log)) == as_dict(M.corpus_word_statistics(first_half))
     for i, part in enumerate(batches[2:], start=2):
         texts(spark, part).write.parquet(f"{src}/{i:03d}")
     _drain(S.start_word_statistics(S.file_stream(spark, f"{src}/*", SCHEMA), log, ck, available_now=True))
     everything = texts(spark, [t for b in batches for t in b])
     assert as_dict(S.read_statistics(spark, log)) == as_dict(M.corpus_word_statistics(everything))
+    compact(spark, log, ["word"])
+    assert as_dict(S.read_statistics(spark, log)) == as_dict(M.corpus_word_statistics(everything))
     counters = S.read_counters(spark, log).first()
     assert (counters.input_documents, counters.input_words) == (7, 3)
 
