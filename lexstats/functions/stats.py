@@ -106,7 +106,7 @@ def is_stats_line(line: Column | str = "line") -> Column:
 
 
 def parsed_stats_line(line: Column | str = "line") -> Column:
-    """Parse a text output line into a struct with its fields and a verdict.
+    """Parse a text output line into a struct with its fields and its check result.
 
     The struct has ``word``, the three counts (BIGINT), ``mean`` and
     ``variance`` (DOUBLE, nearest to their text) and ``reason``: NULL for a

@@ -1,4 +1,4 @@
-"""Each query against the DuckDB reference SQL stored beside it."""
+"""Each query against the DuckDB SQL stored beside it that states its result."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def _duck(folder: str):
 
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("scale", ["tables_small", "tables_odd"])
-def test_query_matches_reference_sql(spark, request, name, scale):
+def test_query_matches_result_sql(spark, request, name, scale):
     if name in SLOW and scale == "tables_odd":
         pytest.skip("covered on the small tables")
     folder = request.getfixturevalue(scale)

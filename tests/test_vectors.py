@@ -138,3 +138,25 @@ def test_sums_on_table_match_brute_force(spark, tables_small):
     got = {r.group_key: r.vec for r in VT.long_vector_sum(spark, tables_small).collect()}
     assert got == expected
     assert VT.long_vector_sum_all(spark, tables_small).first().vec == expected.get("g-all", [])
+
+
+def test_double_vector_text_reads_back_bit_identical(spark, tables_odd):
+    import struct
+
+    from lexstats.plans import vector_tables as VT
+
+    texts = {r.vec_id: r.vec_text for r in VT.format_double_vector(spark, tables_odd).collect()}
+    vecs = {r.vec_id: r.vec for r in spark.read.parquet(f"{tables_odd}/weight_vectors.parquet").collect()}
+    assert set(texts) == set(vecs)
+
+    def bits(x: float) -> bytes:
+        return b"nan" if math.isnan(x) else struct.pack(">d", x)
+
+    for vid, vec in vecs.items():
+        text = texts[vid]
+        if vec is None:
+            assert text is None
+        elif not vec:
+            assert text == ""
+        else:
+            assert [bits(float(t)) for t in text.split(",")] == [bits(x) for x in vec]
