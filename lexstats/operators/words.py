@@ -39,8 +39,10 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small table stored as one row group is read by one task, which would
     then tokenize everything alone. Large inputs are already split into many
     scan partitions and are returned unchanged, so no extra shuffle is paid at
-    scale.
+    scale. Streams are returned unchanged too.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

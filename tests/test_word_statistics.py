@@ -126,3 +126,14 @@ def test_dispersion_report_is_ranked(spark, tables_small):
     assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5]
     assert all(a.variance >= b.variance for a, b in zip(rows, rows[1:]))
     assert all(r.para_count >= 2 for r in rows)
+
+
+def test_counters_on_the_documents_table(spark, tables_small):
+    """Counts over the shared ``documents`` table, derived independently for this table."""
+    from lexstats.plans.tables import table
+
+    docs = table(spark, tables_small, "documents").select("text")
+    paragraphs = W.paragraphs(docs, "text", position=None)
+    row = C.job_counters(paragraphs).first()
+    assert (row.input_documents, row.output_words, row.input_words) == (1829, 64580, 23339)
+    assert W.tokenize(paragraphs, "text").count() == 79393
