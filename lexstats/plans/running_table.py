@@ -45,6 +45,7 @@ class StatisticsTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._state: tuple[int, str | None, int | None] | None = None
 
     def log(self) -> DataFrame:
         """Committed batches: ``version, folder, batch_id, upper_micros, committed_at``."""
@@ -54,6 +55,13 @@ class StatisticsTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _latest(self) -> tuple[int, str | None, int | None]:
+        # The table has one writer, so the state read once stays valid until
+        # this object commits the next batch.
+        if self._state is None:
+            self._state = self._read_latest()
+        return self._state
+
+    def _read_latest(self) -> tuple[int, str | None, int | None]:
         row = self.log().agg(
             F.max("version").alias("v"),
             F.max_by("folder", "version").alias("f"),
@@ -95,6 +103,8 @@ class StatisticsTable:
         merged.select(*STATISTICS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{new_folder}")
         record = [(v + 1, new_folder, batch_id, upper, datetime.now(timezone.utc))]
         self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        last = self._latest()[2]
+        self._state = (v + 1, new_folder, upper if last is None or (upper is not None and upper > last) else last)
         return True
 
 
