@@ -273,3 +273,29 @@ def paragraph_length_histogram(spark: SparkSession, tables_dir: str) -> DataFram
             F.max("tokens").alias("largest"),
         )
     )
+
+
+def daily_vocabulary_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``day, sketch``: a HyperLogLog sketch of the words of each UTC written day.
+
+    Stored once, these answer vocabulary questions over any range of days by
+    unioning sketches (``vocabulary_in_range``), without rereading text.
+    """
+    texts = text_table(spark, tables_dir, CORPUS, "written_at", "text").select(utc_day("written_at").alias("day"), "text")
+    p = W.paragraphs(texts, "text", ["day"], position=None)
+    words = p.select("day", F.explode(F.array_distinct(W.words("text"))).alias("word"))
+    return S.distinct_sketches(words, "word", by=["day"])
+
+
+def vocabulary_in_range(
+    spark: SparkSession, tables_dir: str, start: str | date = "2026-03-01", end: str | date = "2026-04-01"
+) -> DataFrame:
+    """``vocabulary_estimate``: distinct words of the lines written in ``[start, end)``.
+
+    Unions the daily sketches of the days in the range; one row, 0 for a
+    range without words.
+    """
+    s = date.fromisoformat(start) if isinstance(start, str) else start
+    e = date.fromisoformat(end) if isinstance(end, str) else end
+    days = daily_vocabulary_sketches(spark, tables_dir).where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
+    return S.union_distinct_sketches(days).select(F.coalesce("vocabulary_estimate", F.lit(0)).cast("bigint").alias("vocabulary_estimate"))

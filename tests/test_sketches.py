@@ -61,3 +61,11 @@ def test_distinct_sketches_union(spark):
     parts = S.distinct_sketches(df, "word", by=["slice"])
     total = S.union_distinct_sketches(parts).first().vocabulary_estimate
     assert abs(total - 5000) <= 0.02 * 5000
+
+
+def test_vocabulary_in_range_from_daily_sketches(spark, tables_medium):
+    exact = Q.range_word_statistics(spark, tables_medium).count()
+    est = Q.vocabulary_in_range(spark, tables_medium).first().vocabulary_estimate
+    assert abs(est - exact) <= max(0.02 * exact, 10)
+    empty = Q.vocabulary_in_range(spark, tables_medium, "1999-01-01", "1999-01-02").first().vocabulary_estimate
+    assert empty == 0
