@@ -52,9 +52,10 @@ def _start(agg: DataFrame, changelog_dir: str, checkpoint_dir: str, name: str |
     return writer.start()
 
 
-def marked_stream_moments(paragraphs: DataFrame, text: str = "text") -> DataFrame:
-    """Running word moments plus the paragraph-count marker row."""
-    return M.moments_from_frequencies(W.marked_term_frequencies(paragraphs, text))
+def marked_stream_moments(paragraphs: DataFrame, text: str = "text", by: list[str] | None = None) -> DataFrame:
+    """Running word moments (per ``by`` slice) plus the paragraph-count marker rows."""
+    keys = list(by or [])
+    return M.moments_from_frequencies(W.marked_term_frequencies(paragraphs, text, keys), keys)
 
 
 def start_word_statistics(
@@ -64,10 +65,16 @@ def start_word_statistics(
     text: str = "text",
     name: str | None = None,
     available_now: bool = False,
+    by: list[str] | None = None,
 ) -> StreamingQuery:
-    """Start a stream of word statistics over stored texts (one or more lines each)."""
-    paragraphs = W.paragraphs(texts.select(text), text, position=None)
-    return _start(marked_stream_moments(paragraphs, text), changelog_dir, checkpoint_dir, name, available_now)
+    """Start a stream of word statistics over stored texts (one or more lines each).
+
+    ``by`` keeps separate statistics per slice (for instance per corpus);
+    read them with ``read_statistics(spark, changelog_dir, by)``.
+    """
+    keys = list(by or [])
+    paragraphs = W.paragraphs(texts.select(*keys, text), text, keys, position=None)
+    return _start(marked_stream_moments(paragraphs, text, keys), changelog_dir, checkpoint_dir, name, available_now)
 
 
 def start_keyed_word_statistics(
@@ -113,10 +120,11 @@ def start_merge_saved_stats(
     return merge_q, writer.start()
 
 
-def read_statistics(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    """Current word statistics of a statistics or merge stream."""
-    current = latest_rows(spark, changelog_dir, ["word"])
-    return M.with_mean_variance(current.where(F.col("word").isNotNull()).select("word", *M.MOMENT_COLUMNS))
+def read_statistics(spark: SparkSession, changelog_dir: str, by: list[str] | None = None) -> DataFrame:
+    """Current word statistics (per ``by`` slice) of a statistics or merge stream."""
+    keys = list(by or [])
+    current = latest_rows(spark, changelog_dir, [*keys, "word"])
+    return M.with_mean_variance(current.where(F.col("word").isNotNull()).select(*keys, "word", *M.MOMENT_COLUMNS))
 
 
 def read_counters(spark: SparkSession, changelog_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from lexstats.operators import moments as M
 from lexstats.sources.stats_files import SAVED_STATS_SCHEMA
 from lexstats.streaming import word_stats as S
 from lexstats.streaming.changelog import compact
-from tests.helpers import as_dict, texts
+from tests.helpers import as_dict, multiset, texts
 
 SCHEMA = "text string"
 
@@ -63,3 +63,14 @@ def test_saved_stats_stream_counts_repeats_once_across_batches(spark, scratch):
     reasons = sorted(r.reason for r in spark.read.parquet(q).select("reason").collect())
     assert reasons == ["bad_counts", "null_count"]
     assert spark.read.parquet(q).where(F.col("word") == "b").count() == 1
+
+
+def test_stream_per_slice(spark, scratch):
+    src, log, ck = f"{scratch}/src", f"{scratch}/log", f"{scratch}/ck"
+    rows = [("c1", "a b a"), (None, "a"), ("c1", "b\nb"), ("c2", "")]
+    spark.createDataFrame(rows, "corpus string, text string").write.parquet(f"{src}/000")
+    stream = S.file_stream(spark, f"{src}/*", "corpus string, text string")
+    _drain(S.start_word_statistics(stream, log, ck, available_now=True, by=["corpus"]))
+    got = multiset(S.read_statistics(spark, log, ["corpus"]))
+    batch = M.corpus_word_statistics(spark.createDataFrame(rows, "corpus string, text string"), "text", by=["corpus"])
+    assert got == multiset(batch)
