@@ -120,15 +120,25 @@ def _zero_normalized(vec: str):
     return F.transform(F.col(vec), lambda e: F.when(e == 0.0, F.lit(0.0)).otherwise(e))
 
 
+# A value whose copies make up at least this share of all rows is joined by
+# broadcast. At most 1 / HOT_SHARE values can qualify, whatever the data size.
+HOT_SHARE = 0.001
+
+
 def first_equal_ids(df: DataFrame, id_col: str = "vec_id", vec: str = "vec", kind: str = "long") -> DataFrame:
     """For each non-NULL vector, the smallest id among the vectors equal to it.
 
     Columns: ``id_col, first_equal_id``. Vectors are equal when lengths and
     elements match. For ``kind="double"`` elements compare as IEEE doubles:
     0.0 equals -0.0 and NaN equals nothing, so a vector holding NaN is its own
-    first. Equal vectors are grouped by value with partial aggregation; the
-    smallest id per value is then joined back, which adaptive execution can
-    split when one value has a very large number of copies.
+    first.
+
+    Equal vectors are grouped by value with partial aggregation, which also
+    counts the copies. The smallest id is then joined back to every copy in
+    two parts, so that a value copied very many times never lands in one task:
+    values holding at least ``HOT_SHARE`` of all rows (at most 1 / HOT_SHARE of
+    them, so a bounded table) are broadcast and joined where the rows lie;
+    the remaining values, each a small share, take an ordinary shuffled join.
     """
     present = df.where(F.col(vec).isNotNull())
     if kind == "double":
@@ -137,6 +147,13 @@ def first_equal_ids(df: DataFrame, id_col: str = "vec_id", vec: str = "vec", kin
     else:
         lone = None
         comparable = present.select(id_col, vec)
-    firsts = comparable.groupBy(vec).agg(F.min(id_col).alias("first_equal_id"))
-    matched = comparable.join(firsts, on=vec, how="inner").select(id_col, "first_equal_id")
+    firsts = comparable.groupBy(vec).agg(F.min(id_col).alias("first_equal_id"), F.count(F.lit(1)).alias("copies"))
+    total = firsts.agg(F.sum("copies")).scalar()
+    is_hot = F.col("copies") >= F.lit(HOT_SHARE) * total
+    hot = firsts.where(is_hot).select(vec, F.col("first_equal_id").alias("hot_first"))
+    tagged = comparable.join(F.broadcast(hot), on=vec, how="left")
+    from_hot = tagged.where(F.col("hot_first").isNotNull()).select(id_col, F.col("hot_first").alias("first_equal_id"))
+    cold_rows = tagged.where(F.col("hot_first").isNull()).select(id_col, vec)
+    cold = cold_rows.join(firsts.where(~is_hot).select(vec, "first_equal_id"), on=vec, how="inner")
+    matched = from_hot.unionByName(cold.select(id_col, "first_equal_id"))
     return matched if lone is None else matched.unionByName(lone)

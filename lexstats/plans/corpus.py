@@ -158,14 +158,17 @@ def read_multi_path(
 ) -> DataFrame:
     """Rows of every file of the corpus listed once, and of ``repeated`` files listed again.
 
-    The path list is derived from the table (its distinct files) plus the
-    repeated entries; each listing contributes the file's rows once.
+    Every file of the table is in the list once, so each row appears once
+    plus once for each further listing of its file. The copies are made
+    where the rows lie, without a join or shuffle, however many rows one
+    file holds.
     """
     rows = table(spark, tables_dir, CORPUS).select("file_path", "line_no", "text")
-    listed = rows.select("file_path").distinct()
-    extra = spark.range(1).select(F.explode(F.array(*[F.lit(p) for p in repeated]).cast("array<string>")).alias("file_path"))
-    listing = listed.unionByName(extra) if repeated else listed
-    return rows.join(listing, on="file_path", how="inner").select("file_path", "line_no", "text")
+    listings = F.lit(1)
+    for p in repeated:
+        listings = listings + F.when(F.col("file_path") == F.lit(p), 1).otherwise(0)
+    copies = rows.select("file_path", "line_no", "text", F.explode(F.sequence(F.lit(1), listings)).alias("copy"))
+    return copies.select("file_path", "line_no", "text")
 
 
 def _distinct_words_per_paragraph(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:

@@ -160,3 +160,15 @@ def test_double_vector_text_reads_back_bit_identical(spark, tables_odd):
             assert text == ""
         else:
             assert [bits(float(t)) for t in text.split(",")] == [bits(x) for x in vec]
+
+
+def test_first_equal_ids_with_one_value_copied_across_a_third(spark, capsys):
+    # A third of the made-up vectors are copies of one value; the rest are unique.
+    rows = [(i, [7, 7, 7] if i % 3 == 0 else [i, i + 1]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "vec_id bigint, vec array<bigint>")
+    out = first_equal_ids(df, kind="long")
+    got = {r.vec_id: r.first_equal_id for r in out.collect()}
+    assert got == {i: (0 if i % 3 == 0 else i) for i in range(3000)}
+    capsys.readouterr()
+    out.explain()
+    assert "BroadcastExchange" in capsys.readouterr().out
