@@ -1,0 +1 @@
+"""Column expressions: text rules, statistics lines and records, vectors."""
