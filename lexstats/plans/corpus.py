@@ -278,13 +278,23 @@ def paragraph_length_histogram(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def daily_vocabulary_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_vocabulary_sketches(
+    spark: SparkSession, tables_dir: str, start: str | date | None = None, end: str | date | None = None
+) -> DataFrame:
     """``day, sketch``: a HyperLogLog sketch of the words of each UTC written day.
 
     Stored once, these answer vocabulary questions over any range of days by
     unioning sketches (``vocabulary_in_range``), without rereading text.
+    ``start`` / ``end`` (UTC days, end exclusive) limit the days built; the
+    limit is a ``written_at`` range that reaches the Parquet scan.
     """
-    texts = text_table(spark, tables_dir, CORPUS, "written_at", "text").select(utc_day("written_at").alias("day"), "text")
+    rows = table(spark, tables_dir, CORPUS)
+    ts = F.col("written_at")
+    if start is not None:
+        rows = rows.where(ts >= F.lit(_utc_midnight(start)))
+    if end is not None:
+        rows = rows.where(ts < F.lit(_utc_midnight(end)))
+    texts = W.spread_input(rows.select(utc_day("written_at").alias("day"), "text"))
     p = W.paragraphs(texts, "text", ["day"], position=None)
     words = p.select("day", F.explode(F.array_distinct(W.words("text"))).alias("word"))
     return S.distinct_sketches(words, "word", by=["day"])
@@ -298,7 +308,5 @@ def vocabulary_in_range(
     Unions the daily sketches of the days in the range; one row, 0 for a
     range without words.
     """
-    s = date.fromisoformat(start) if isinstance(start, str) else start
-    e = date.fromisoformat(end) if isinstance(end, str) else end
-    days = daily_vocabulary_sketches(spark, tables_dir).where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
+    days = daily_vocabulary_sketches(spark, tables_dir, start, end)
     return S.union_distinct_sketches(days).select(F.coalesce("vocabulary_estimate", F.lit(0)).cast("bigint").alias("vocabulary_estimate"))

@@ -39,3 +39,8 @@ def test_frequent_words_scan_once(spark, tables_medium, capsys):
     assert "Python" not in plan
     # The paragraph total is a scalar subquery over the same aggregation, not a join.
     assert "Join" not in plan and "Subquery" in plan
+
+
+def test_range_vocabulary_reaches_the_scan(spark, tables_medium, capsys):
+    plan = _plan(Q.vocabulary_in_range(spark, tables_medium), capsys)
+    assert re.search(r"PushedFilters: \[[^\]]*written_at", plan)
