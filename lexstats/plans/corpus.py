@@ -109,6 +109,18 @@ def daily_word_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.word_moments(W.paragraphs(texts, "text", ["day"], position=None), by=["day"])
 
 
+def statistics_over_days(daily: DataFrame, start: str | date, end: str | date) -> DataFrame:
+    """Word statistics of ``[start, end)`` merged from stored ``daily_word_moments`` rows.
+
+    Gives the same rows as ``range_word_statistics`` for that range without
+    rereading any text.
+    """
+    s = date.fromisoformat(start) if isinstance(start, str) else start
+    e = date.fromisoformat(end) if isinstance(end, str) else end
+    in_range = daily.where((F.col("day") >= F.lit(s)) & (F.col("day") < F.lit(e)))
+    return M.with_mean_variance(M.sum_moments(in_range))
+
+
 def _utc_midnight(d: str | date) -> datetime:
     d = date.fromisoformat(d) if isinstance(d, str) else d
     return datetime(d.year, d.month, d.day, tzinfo=timezone.utc)

@@ -84,8 +84,7 @@ def test_partials_by_corpus_merge_into_whole(spark, tables_small):
 
 def test_daily_moments_merge_into_range(spark, tables_small):
     daily = Q.daily_word_moments(spark, tables_small)
-    march = daily.where((F.col("day") >= "2026-03-01") & (F.col("day") < "2026-04-01"))
-    merged = M.with_mean_variance(M.sum_moments(march))
+    merged = Q.statistics_over_days(daily, "2026-03-01", "2026-04-01")
     ranged = Q.range_word_statistics(spark, tables_small)
     assert merged.exceptAll(ranged.select(*merged.columns)).count() == 0
     assert ranged.exceptAll(merged.select(*ranged.columns)).count() == 0
