@@ -15,7 +15,7 @@ from lexstats.operators import moments as M
 from lexstats.plans import corpus as corpus_queries
 from lexstats.plans import jobs as J
 from lexstats.plans.earlier_runs import merged_saved_stats
-from lexstats.plans.running_table import IncrementalWordStatistics, StatisticsTable, corpus_moments
+from lexstats.plans.running_table import IncrementalStatistics, StatisticsTable, corpus_moments
 from lexstats.plans.tables import table, table_path
 from lexstats.session import new_work_dir
 from lexstats.sources import stats_files as SF
@@ -121,6 +121,6 @@ def upsert_running_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def incremental_word_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics built window by window of load time, then read."""
-    inc = IncrementalWordStatistics(spark, new_work_dir(spark, "incremental") + "/table")
+    inc = IncrementalStatistics(spark, new_work_dir(spark, "incremental") + "/table")
     inc.run(table(spark, tables_dir, "corpus_lines").select("loaded_at", "text"))
     return inc.read()

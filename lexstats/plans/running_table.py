@@ -13,7 +13,7 @@ exists, so a run stopped between the two steps leaves the table at n and the
 retry writes another folder; nothing is ever deleted. A batch id already in
 the log is skipped, which makes re-applying a batch a no-op.
 
-``IncrementalWordStatistics`` drives such a table from a line table that
+``IncrementalStatistics`` drives such a table from a line table that
 grows by load time: it takes the rows in windows of ``loaded_at``, applies
 each window as one batch and records the window's upper bound, so a restarted
 run resumes right after the last committed window. Lateness in
@@ -113,7 +113,7 @@ def corpus_moments(rows: DataFrame, text: str = "text") -> DataFrame:
     return M.word_moments(W.paragraphs(W.spread_input(rows.select(text)), text, position=None), text)
 
 
-class IncrementalWordStatistics:
+class IncrementalStatistics:
     """Word statistics of a line table, brought up to date window by window of load time."""
 
     def __init__(self, spark: SparkSession, root: str, step: timedelta = timedelta(days=30)):

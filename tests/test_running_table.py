@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from lexstats.operators import moments as M
 from lexstats.plans import corpus as Q
-from lexstats.plans.running_table import IncrementalWordStatistics, StatisticsTable
+from lexstats.plans.running_table import IncrementalStatistics, StatisticsTable
 from lexstats.plans.tables import table
 from tests.helpers import as_dict, texts
 
@@ -22,10 +22,10 @@ def test_batches_apply_once(spark, scratch):
 
 def test_incremental_run_survives_stops(spark, tables_small, scratch):
     lines = table(spark, tables_small, "corpus_lines").select("loaded_at", "text")
-    inc = IncrementalWordStatistics(spark, f"{scratch}/inc")
+    inc = IncrementalStatistics(spark, f"{scratch}/inc")
     assert inc.run(lines, max_batches=2) == 2
     # A new driver picks the table up where the stopped one left it.
-    resumed = IncrementalWordStatistics(spark, f"{scratch}/inc")
+    resumed = IncrementalStatistics(spark, f"{scratch}/inc")
     resumed.run(lines, max_batches=1)
     resumed.run(lines)
     assert resumed.run(lines) == 0
