@@ -132,3 +132,15 @@ def test_command_line_reports_counters_and_fails_on_existing_output(spark, scrat
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"input_documents": 4, "output_words": 8, "input_words": 4}
     assert cli.main(["word-statistics", "--input", src, "--output", f"{scratch}/out"]) == 1
     assert "already exists" in capsys.readouterr().err
+
+
+def test_command_line_keyed_and_merge_jobs(spark, tables_small, scratch, capsys):
+    from lexstats import cli
+
+    keyed = _write(f"{scratch}/k.tsv", b"k\ta a\nnotab\n\tb\n")
+    assert cli.main(["keyed-word-statistics", "--input", keyed, "--output", f"{scratch}/kout"]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"input_documents": 3, "output_words": 2, "input_words": 2}
+    lines = f"{tables_small}/stat_lines.parquet"
+    assert cli.main(["merge-stat-lines", "--input", lines, "--output", f"{scratch}/m", "--quarantine", f"{scratch}/q"]) == 0
+    rows = json.loads(capsys.readouterr().out.strip().splitlines()[-1])["rows"]
+    assert rows == spark.read.parquet(f"{scratch}/m").count() > 0
