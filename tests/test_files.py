@@ -170,3 +170,12 @@ def test_merge_of_typed_and_text_results(spark):
     got = as_dict(merged)
     assert got["a"][:3] == (4, 7, 15)
     assert got["A "][:3] == (1, 1, 1)
+
+
+def test_compressed_input_is_read_line_by_line(spark, scratch):
+    import gzip
+
+    os.makedirs(f"{scratch}/gz")
+    with gzip.open(f"{scratch}/gz/a.txt.gz", "wb") as fh:
+        fh.write(b"one\r\ntwo\nthree\n")
+    assert [r.text for r in read_text_lines(spark, f"{scratch}/gz").collect()] == ["one", "two", "three"]
