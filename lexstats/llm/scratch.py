@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from lexstats.session import new_work_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh Parquet folder under ``spark.checkpoint.dir`` and read it back.
 
     Later jobs then start from finished files, whichever executors are lost,
     and joins on the stored rows can be split where a key is hot.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
