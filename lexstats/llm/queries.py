@@ -6,8 +6,9 @@ import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexstats.llm import exact_dedup, near_dedup, packing, token_files
+from lexstats.llm import exact_dedup, language_id, near_dedup, packing, token_files
 from lexstats.session import new_work_dir
 
 
@@ -40,3 +41,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 1,024 tokens."""
     return packing.pack_documents(_documents(spark, tables_dir))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    net = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs, net, [F.col("doc_id"), held_out.alias("held_out")])
