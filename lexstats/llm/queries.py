@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexstats.llm import exact_dedup, language_id, near_dedup, packing, token_files
+from lexstats.llm import exact_dedup, language_id, near_dedup, packing, privacy, token_files
 from lexstats.session import new_work_dir
 
 
@@ -49,3 +49,14 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     net = language_id.fit(docs.where(~held_out))
     return language_id.identify(docs, net, [F.col("doc_id"), held_out.alias("held_out")])
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in every document, with counts by kind."""
+    found = privacy.find_personal_data(_documents(spark, tables_dir))
+    names = F.array(*[F.lit(k) for k in privacy.KINDS])
+    base = F.transform("spans", lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"]))
+    terms = F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t["start"], t["end"]))
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(privacy.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(F.concat(base, terms), ",").alias("spans"))
