@@ -124,8 +124,8 @@ def _predict(net: ByteNetwork):
         for whole in batches:
             for low in range(0, whole.num_rows, 500):
                 batch = whole.slice(low, 500)
-                rows = np.flatnonzero(batch.column("worded").to_numpy(zero_copy_only=False))
-                windows, owner, size = windows_of(batch.column("text").cast(pa.large_binary()).take(pa.array(rows)).to_pylist())
+                rows = np.flatnonzero(batch.column("__worded").to_numpy(zero_copy_only=False))
+                windows, owner, size = windows_of(batch.column("__text").cast(pa.large_binary()).take(pa.array(rows)).to_pylist())
                 chance = np.zeros((len(rows), len(net.languages)))
                 for at in range(0, len(owner), _BLOCK):
                     # Every second place: filters still see each byte.
@@ -152,4 +152,4 @@ def identify(docs: DataFrame, net: ByteNetwork | None, keep: list[Column], text_
     if net is None:
         return chosen.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(*keep, text.alias("text"), text.rlike(r"\p{L}").alias("worded")).mapInArrow(_predict(net), schema)
+    return docs.select(*keep, text.alias("__text"), text.rlike(r"\p{L}").alias("__worded")).mapInArrow(_predict(net), schema)

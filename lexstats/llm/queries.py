@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexstats.llm import exact_dedup, language_id, near_dedup, packing, privacy, token_files
+from lexstats.llm import exact_dedup, language_id, language_model, near_dedup, neighbours, packing, privacy, token_files
 from lexstats.session import new_work_dir
 
 
@@ -60,3 +60,15 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.col("spans.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(privacy.KINDS)]
     return found.select("doc_id", *counts, F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(F.concat(base, terms), ",").alias("spans"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is to a model of nine tenths of them."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    return language_model.score_texts(_documents(spark, tables_dir), learn)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
