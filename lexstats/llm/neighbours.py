@@ -22,7 +22,7 @@ from lexstats.llm.scratch import stored
 
 TREES = 4
 DEPTH = 6
-#: Vectors that the trees are fitted on at most, and the least of them in a leaf; fewer than LEAST are one leaf.
+#: Vectors that the trees are fitted on (about so many at most), and the least of them in a leaf; fewer than LEAST are one leaf.
 SAMPLE = 8000
 LEAST_IN_LEAF = 125
 LEAST = 2000
@@ -113,7 +113,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), x.alias("vector"), is_query.alias("asks"))
     odd = lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))
     rows = rows.where(F.col("vector").isNotNull() & ~F.exists("vector", odd) & F.exists("vector", lambda v: v != 0))
-    sample = [r["vector"] for r in rows.orderBy(F.xxhash64("vec_id"), "vector").select("vector").limit(SAMPLE).collect()]
+    step = -(-rows.count() // SAMPLE) or 1
+    chosen = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(step)) == 0).select("vec_id", "vector").collect()
+    sample = [r["vector"] for r in sorted(chosen)]
     if not sample:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = int(np.bincount([len(v) for v in sample]).argmax())
