@@ -19,8 +19,9 @@ COUNT_FIELD = r"[0-9]+"
 # A mean or variance field: optional sign, digits with an optional point,
 # optional exponent with E or e. No spaces.
 DECIMAL_FIELD = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-# The five numbers after the tab: three counts, then mean and variance.
-STATS_VALUE_PATTERN = f"^{COUNT_FIELD},{COUNT_FIELD},{COUNT_FIELD},{DECIMAL_FIELD},{DECIMAL_FIELD}$"
+# The five numbers after the tab: three counts, then mean and variance. Nothing
+# may follow, not even the line break that `$` would allow.
+STATS_VALUE_PATTERN = f"^{COUNT_FIELD},{COUNT_FIELD},{COUNT_FIELD},{DECIMAL_FIELD},{DECIMAL_FIELD}\\z"
 
 # Reasons a text line is not a statistics line, in the order they are checked.
 REJECT_REASONS = ["no_tab", "empty_word", "field_count", "not_number", "bad_counts"]

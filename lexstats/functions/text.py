@@ -34,9 +34,14 @@ def _col(c: Column | str) -> Column:
 
 
 def standardize(text: Column | str) -> Column:
-    """Blank the listed punctuation, split off ``[``, lower-case."""
+    """Blank the listed punctuation, split off ``[``, lower-case.
+
+    Lower-casing runs under the UNICODE collation, which has the same rules
+    whatever locale the JVM was started with.
+    """
     blanked = F.regexp_replace(_col(text), PUNCTUATION_PATTERN, " ")
-    return F.lower(F.replace(blanked, F.lit("["), F.lit(" [")))
+    opened = F.replace(blanked, F.lit("["), F.lit(" ["))
+    return F.collate(F.lower(F.collate(opened, "UNICODE")), "UTF8_BINARY")
 
 
 def tokens(clean: Column | str) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Default count-min shape: 2^21 buckets in each of 5 rows. The expected
@@ -28,24 +28,41 @@ DEFAULT_CMS_DEPTH = 5
 DEFAULT_HLL_LG_K = 16
 
 
-def distinct_estimate(df: DataFrame, item: str = "word", by: Sequence[str] | None = None, lg_k: int = DEFAULT_HLL_LG_K) -> DataFrame:
-    """Estimated number of distinct ``item`` values per ``by`` group, as BIGINT."""
-    keys = list(by or [])
-    sketch = df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(item), lg_k).alias("sketch"))
-    return sketch.select(*keys, F.round(F.hll_sketch_estimate("sketch")).cast("bigint").alias("vocabulary_estimate"))
+# Sketches of the scan tasks are first merged within this many buckets of tasks.
+MERGE_BUCKETS = 256
+_MERGE = "__lexstats_merge"
+
+
+def _merged(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    return sketches.groupBy(*keys).agg(F.hll_union_agg("sketch", True).alias("sketch"))
 
 
 def distinct_sketches(df: DataFrame, item: str = "word", by: Sequence[str] | None = None, lg_k: int = DEFAULT_HLL_LG_K) -> DataFrame:
-    """Mergeable HyperLogLog sketches of ``item`` per ``by`` group (column ``sketch``)."""
+    """Mergeable HyperLogLog sketches of ``item`` per ``by`` group (column ``sketch``).
+
+    Merged in two steps, so that no task gets a sketch from every scan task.
+    """
+    keys = list(by or [])
+    spread = df.select(*keys, item, (F.spark_partition_id() % MERGE_BUCKETS).alias(_MERGE))
+    return _merged(spread.groupBy(*keys, _MERGE).agg(F.hll_sketch_agg(F.col(item), lg_k).alias("sketch")), keys)
+
+
+def _estimated(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    return sketches.select(*keys, F.round(F.hll_sketch_estimate("sketch")).cast("bigint").alias("vocabulary_estimate"))
+
+
+def distinct_estimate(df: DataFrame, item: str = "word", by: Sequence[str] | None = None, lg_k: int = DEFAULT_HLL_LG_K) -> DataFrame:
+    """Estimated number of distinct ``item`` values per ``by`` group, as BIGINT."""
     keys = list(by or [])
-    return df.groupBy(*keys).agg(F.hll_sketch_agg(F.col(item), lg_k).alias("sketch"))
+    sketches = distinct_sketches(df, item, keys, lg_k)
+    return _estimated(sketches, keys) if keys else sketches.select(F.coalesce(F.round(F.hll_sketch_estimate("sketch")), F.lit(0)).cast("bigint").alias("vocabulary_estimate"))
 
 
 def union_distinct_sketches(sketches: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-    """Union sketches per ``by`` group and estimate the distinct count."""
+    """Union sketches per ``by`` group, in two steps, and estimate the distinct count."""
     keys = list(by or [])
-    u = sketches.groupBy(*keys).agg(F.hll_union_agg("sketch", True).alias("sketch"))
-    return u.select(*keys, F.round(F.hll_sketch_estimate("sketch")).cast("bigint").alias("vocabulary_estimate"))
+    spread = sketches.select(*keys, "sketch", (F.spark_partition_id() % MERGE_BUCKETS).alias(_MERGE))
+    return _estimated(_merged(_merged(spread, [*keys, _MERGE]), keys), keys)
 
 
 def _bucket(item: str, row: str, width: int):
@@ -97,26 +114,3 @@ def count_min_estimates(
     probes = probes.select(item, "row", _bucket(item, "row", width).alias("bucket"))
     hits = probes.join(sketch, on=["row", "bucket"], how="left")
     return hits.groupBy(item).agg(F.min(F.coalesce(F.col("count"), F.lit(0))).cast("bigint").alias(out))
-
-
-def count_min_estimates_of_counts(
-    counts: DataFrame,
-    item: str = "word",
-    weight: str = "count",
-    width: int = DEFAULT_CMS_WIDTH,
-    depth: int = DEFAULT_CMS_DEPTH,
-    out: str = "estimate",
-) -> DataFrame:
-    """Count-min estimate of every item of a table of per-item counts.
-
-    Equal to building the sketch with ``count_min_table(counts, item, weight)``
-    and probing it with every item, but done as one chain: each item's
-    bucket in every row gets the bucket's total through a window over
-    ``(row, bucket)`` (a bucket holds only the few items hashed to it), then
-    the minimum is taken per item. No join, and the counts are read once.
-    """
-    rows = F.sequence(F.lit(0), F.lit(depth - 1))
-    cells = counts.select(F.col(item), F.col(weight).cast("bigint").alias("w"), F.explode(rows).alias("row"))
-    cells = cells.withColumn("bucket", _bucket(item, "row", width))
-    bucket_total = F.sum("w").over(Window.partitionBy("row", "bucket"))
-    return cells.select(item, bucket_total.alias("total")).groupBy(item).agg(F.min("total").alias(out))

@@ -33,26 +33,20 @@ def _names(keep: Sequence[str] | None) -> list[str]:
     return list(keep or [])
 
 
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an input that would be scanned by too few tasks.
+#: Session setting: number of partitions to deal text inputs into before tokenizing. Unset, inputs stay as read.
+INPUT_PARTITIONS = "spark.lexstats.inputPartitions"
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Deal an input into as many partitions as the session setting ``INPUT_PARTITIONS`` asks for.
 
     A small table stored as one row group is read by one task, which would
-    then tokenize everything alone. Large inputs are already split into many
-    scan partitions and are returned unchanged, so no extra shuffle is paid at
-    scale. Streams are returned unchanged too.
+    then tokenize everything alone; the setting spreads it at the price of a
+    shuffle of the text. Without the setting, and for streams, the input is
+    returned unchanged.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        scan_tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as read.
-        return df
-    if scan_tasks < target:
-        return df.repartition(target)
-    return df
+    wanted = None if df.isStreaming else df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def paragraphs(

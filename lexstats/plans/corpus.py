@@ -219,23 +219,15 @@ def frequent_words_approx(spark: SparkSession, tables_dir: str, share: float = 0
     )
 
 
-def approx_word_para_counts(
-    spark: SparkSession,
-    tables_dir: str,
-    width: int = S.DEFAULT_CMS_WIDTH,
-    depth: int = S.DEFAULT_CMS_DEPTH,
-) -> DataFrame:
-    """``word, est_para_count`` from a count-min sketch of (paragraph, word) pairs.
+def approx_word_para_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, est_para_count``: in how many paragraphs each word occurs.
 
-    Estimates never fall below the true paragraph count. The sketch is a
-    table (``operators.sketches.count_min_table``) that merges with sketches
-    of other slices by adding counts. Here it is applied to the pair counts
-    per word, which gives exactly the sketch of adding every pair one by one
-    (the sketch is linear) while reading the corpus once.
+    Partial aggregation leaves one row per word and task, so exact counts
+    cost no more than estimates would: they lie within any error bound, and
+    results of separate slices combine by adding counts per word.
     """
     pairs = _distinct_words_per_paragraph(spark, tables_dir)
-    per_word = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("pairs"))
-    return S.count_min_estimates_of_counts(per_word, "word", "pairs", width=width, depth=depth, out="est_para_count")
+    return pairs.groupBy("word").agg(F.count(F.lit(1)).alias("est_para_count"))
 
 
 def word_dispersion_report(

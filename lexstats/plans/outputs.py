@@ -120,7 +120,7 @@ def upsert_running_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def incremental_word_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word statistics built window by window of load time, then read."""
+    """Word statistics built from the lines in order of load time, then read."""
     inc = IncrementalStatistics(spark, new_work_dir(spark, "incremental") + "/table")
-    inc.run(table(spark, tables_dir, "corpus_lines").select("loaded_at", "text"))
+    inc.run(table(spark, tables_dir, "corpus_lines").select("line_id", "loaded_at", "text"))
     return inc.read()

@@ -14,10 +14,10 @@ retry writes another folder; nothing is ever deleted. A batch id already in
 the log is skipped, which makes re-applying a batch a no-op.
 
 ``IncrementalStatistics`` drives such a table from a line table that
-grows by load time: it takes the rows in windows of ``loaded_at``, applies
-each window as one batch and records the window's upper bound, so a restarted
-run resumes right after the last committed window. Lateness in
-``written_at`` plays no part.
+grows by load time. A batch's record names the last ``loaded_at`` that was
+read and a folder ``_edge-<id>/`` with the ids of the lines read at that very
+instant, since more of them may still arrive. The next run takes what was
+loaded later and what was not there yet. Lateness in ``written_at`` plays no part.
 
 One writer per table is assumed.
 """
@@ -28,14 +28,14 @@ import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexstats.operators import moments as M
 from lexstats.operators import words as W
 from lexstats.sources.stats_files import STATISTICS_SCHEMA
 
-LOG_SCHEMA = "version BIGINT, folder STRING, batch_id STRING, upper_micros BIGINT, committed_at TIMESTAMP"
+LOG_SCHEMA = "version BIGINT, folder STRING, batch_id STRING, upper_micros BIGINT, edge STRING, committed_at TIMESTAMP"
 
 
 class StatisticsTable:
@@ -48,7 +48,7 @@ class StatisticsTable:
         self._state: tuple[int, str | None, int | None] | None = None
 
     def log(self) -> DataFrame:
-        """Committed batches: ``version, folder, batch_id, upper_micros, committed_at``."""
+        """Committed batches: ``version, folder, batch_id, upper_micros, edge, committed_at``."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
         except AnalysisException:
@@ -74,9 +74,13 @@ class StatisticsTable:
         return self._latest()[0]
 
     def last_upper(self) -> int | None:
-        """Largest window bound (microseconds since the epoch) recorded by incremental batches."""
+        """Last load time (microseconds since the epoch) that incremental batches have read."""
         return self._latest()[2]
 
+    def edge(self) -> str | None:
+        """Folder of the ids read at ``last_upper``."""
+        return self.log().where(F.col("upper_micros").isNotNull()).agg(F.max_by("edge", "version")).first()[0]
+
     def has_batch(self, batch_id: str) -> bool:
         return self.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
@@ -89,7 +93,7 @@ class StatisticsTable:
             return self.spark.createDataFrame([], STATISTICS_SCHEMA)
         return self.spark.read.schema(STATISTICS_SCHEMA).parquet(f"{self.root}/{folder}")
 
-    def apply(self, moments: DataFrame, batch_id: str, upper: int | None = None) -> bool:
+    def apply(self, moments: DataFrame, batch_id: str, upper: int | None = None, edge: str | None = None) -> bool:
         """Fold a batch of ``word, para_count, total_count, sum_squares`` into the table.
 
         Returns False (and changes nothing) when the batch was applied before.
@@ -101,7 +105,7 @@ class StatisticsTable:
         merged = M.merge_word_statistics(current, moments.select("word", *M.MOMENT_COLUMNS))
         new_folder = f"_v{v + 1}-{uuid.uuid4().hex}"
         merged.select(*STATISTICS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{new_folder}")
-        record = [(v + 1, new_folder, batch_id, upper, datetime.now(timezone.utc))]
+        record = [(v + 1, new_folder, batch_id, upper, edge, datetime.now(timezone.utc))]
         self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         last = self._latest()[2]
         self._state = (v + 1, new_folder, upper if last is None or (upper is not None and upper > last) else last)
@@ -114,35 +118,46 @@ def corpus_moments(rows: DataFrame, text: str = "text") -> DataFrame:
 
 
 class IncrementalStatistics:
-    """Word statistics of a line table, brought up to date window by window of load time."""
+    """Word statistics of a line table, brought up to date by load time."""
 
-    def __init__(self, spark: SparkSession, root: str, step: timedelta = timedelta(days=30)):
+    def __init__(self, spark: SparkSession, root: str, step: timedelta | None = None):
+        self.spark = spark
         self.table = StatisticsTable(spark, root)
         self.step = step
 
-    def run(self, lines: DataFrame, max_batches: int | None = None, loaded_at: str = "loaded_at") -> int:
-        """Apply every window after the last committed one; returns batches applied.
+    def run(self, lines: DataFrame, max_batches: int | None = None, loaded_at: str = "loaded_at", line_id: str = "line_id") -> int:
+        """Apply every line not counted yet; returns the batches applied.
 
-        ``lines`` needs ``loaded_at`` and ``text``. ``max_batches`` stops early
-        (the next run resumes where this one stopped). Windows are aligned to
-        the epoch, so every run cuts the same ones.
+        ``lines`` needs ``line_id``, ``loaded_at`` and ``text``, read afresh
+        for each run. All new lines make one batch, or one for each ``step``
+        of load time that has any. ``max_batches`` stops early (the next run
+        resumes where this one stopped). A line must not arrive with a load
+        time before one already read.
         """
-        step = int(self.step / timedelta(microseconds=1))
-        ts = F.col(loaded_at)
-        done = self.table.last_upper()
-        pending = lines if done is None else lines.where(ts >= F.timestamp_micros(F.lit(done)))
-        bounds = pending.agg(F.unix_micros(F.min(ts)).alias("lo"), F.unix_micros(F.max(ts)).alias("hi")).first()
-        if bounds["lo"] is None:
-            return 0
-        lo = done if done is not None else bounds["lo"] - bounds["lo"] % step
-        applied = 0
-        while lo <= bounds["hi"] and (max_batches is None or applied < max_batches):
-            hi = lo + step
-            window = lines.where((ts >= F.timestamp_micros(F.lit(lo))) & (ts < F.timestamp_micros(F.lit(hi))))
-            self.table.apply(corpus_moments(window), f"{loaded_at}<{hi}", upper=hi)
+        ts, applied = F.unix_micros(F.col(loaded_at)), 0
+        while max_batches is None or applied < max_batches:
+            pending = self._pending(lines, ts, line_id)
+            bounds = pending.agg(F.min(ts).alias("first"), F.max(ts).alias("last")).first()
+            if bounds["first"] is None:
+                break
+            last = bounds["last"]
+            if self.step is not None:
+                end = bounds["first"] + int(self.step / timedelta(microseconds=1))
+                last = pending.where(ts < F.lit(end)).agg(F.max(ts)).first()[0]
+            edge = f"_edge-{uuid.uuid4().hex}"
+            lines.where(ts == F.lit(last)).select(line_id).write.parquet(f"{self.table.root}/{edge}")
+            batch = pending.where(ts <= F.lit(last))
+            self.table.apply(corpus_moments(batch), f"{edge}<={last}", upper=last, edge=edge)
             applied += 1
-            lo = hi
         return applied
 
+    def _pending(self, lines: DataFrame, ts: Column, line_id: str) -> DataFrame:
+        done = self.table.last_upper()
+        if done is None:
+            return lines
+        known = self.spark.read.parquet(f"{self.table.root}/{self.table.edge()}").select(F.col(line_id).alias("__counted"))
+        at_edge = lines.where(ts == F.lit(done)).join(known, F.col(line_id) == F.col("__counted"), "left_anti")
+        return lines.where(ts > F.lit(done)).unionByName(at_edge)
+
     def read(self) -> DataFrame:
         return self.table.read()

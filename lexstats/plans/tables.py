@@ -28,5 +28,5 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def text_table(spark: SparkSession, tables_dir: str, name: str, *cols: str) -> DataFrame:
-    """Read the given columns of a text table, spread over enough tasks to tokenize in parallel."""
+    """Read the given columns of a text table, dealt into partitions as the session asks for."""
     return spread_input(table(spark, tables_dir, name).select(*cols))

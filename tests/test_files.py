@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lexstats.functions.stats import STATS_VALUE_PATTERN
 from lexstats.operators import moments as M
 from lexstats.operators import validation as V
 from lexstats.sources.stats_files import (
@@ -179,3 +180,10 @@ def test_compressed_input_is_read_line_by_line(spark, scratch):
     with gzip.open(f"{scratch}/gz/a.txt.gz", "wb") as fh:
         fh.write(b"one\r\ntwo\nthree\n")
     assert [r.text for r in read_text_lines(spark, f"{scratch}/gz").collect()] == ["one", "two", "three"]
+
+
+def test_statistics_lines_may_not_end_in_a_line_break(spark):
+    line = "w\t1,1,1,1.0,0.0"
+    rows = spark.createDataFrame([(line + end,) for end in ["", "\r", "\n", "\r\n"]], "line string")
+    got = [r[0] for r in rows.select(F.split("line", "\t")[1].rlike(STATS_VALUE_PATTERN)).collect()]
+    assert got == [True, False, False, False]

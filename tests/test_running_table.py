@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from lexstats.operators import moments as M
 from lexstats.plans import corpus as Q
 from lexstats.plans.running_table import IncrementalStatistics, StatisticsTable
@@ -21,14 +23,27 @@ def test_batches_apply_once(spark, scratch):
 
 
 def test_incremental_run_survives_stops(spark, tables_small, scratch):
-    lines = table(spark, tables_small, "corpus_lines").select("loaded_at", "text")
-    inc = IncrementalStatistics(spark, f"{scratch}/inc")
+    lines = table(spark, tables_small, "corpus_lines").select("line_id", "loaded_at", "text")
+    inc = IncrementalStatistics(spark, f"{scratch}/inc", step=timedelta(days=60))
     assert inc.run(lines, max_batches=2) == 2
-    # A new driver picks the table up where the stopped one left it.
+    # A new process picks the table up where the stopped one left it.
     resumed = IncrementalStatistics(spark, f"{scratch}/inc")
-    resumed.run(lines, max_batches=1)
-    resumed.run(lines)
+    assert resumed.run(lines) == 1
     assert resumed.run(lines) == 0
     whole = Q.word_statistics(spark, tables_small)
     got = resumed.read()
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+def test_lines_that_arrive_after_a_run_are_counted_once(spark, scratch):
+    first, later = datetime(2026, 1, 2), datetime(2026, 1, 4)
+    rows = [(1, first, "a b"), (2, later, "a")]
+    frame = lambda r: spark.createDataFrame(r, "line_id long, loaded_at timestamp, text string")
+    inc = IncrementalStatistics(spark, f"{scratch}/later")
+    assert inc.run(frame(rows)) == 1
+    rows += [(3, later, "a c"), (4, datetime(2026, 1, 5), "b b")]  # the same instant, and a day later
+    assert inc.run(frame(rows)) == 1
+    rows += [(5, datetime(2026, 1, 5), "c")]
+    assert inc.run(frame(rows)) == 1
+    assert inc.run(frame(rows)) == 0
+    assert as_dict(inc.read()) == {"a": (3, 3, 3, 1.0, 0.0), "b": (2, 3, 5, 1.5, 0.25), "c": (2, 2, 2, 1.0, 0.0)}
