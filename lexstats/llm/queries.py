@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexstats.llm import exact_dedup, language_id, language_model, near_dedup, neighbours, packing, privacy, token_files
+from lexstats.llm import exact_dedup, language_id, language_model, near_dedup, neighbours, packing, privacy, segmentation, token_files
 from lexstats.session import new_work_dir
 
 
@@ -72,3 +72,8 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+
+
+def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best segmentation of every document into SentencePiece pieces, checked by decoding."""
+    return segmentation.segment_documents(_documents(spark, tables_dir))
