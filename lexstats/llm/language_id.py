@@ -22,7 +22,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 10
 #: Labelled texts that training takes of each language at most, one stretch of up to PIECE characters from each.
-SAMPLE = 1500
+SAMPLE = 1000
 PIECE = 400
 EPOCHS = 25
 UNKNOWN = "und"
