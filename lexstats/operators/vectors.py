@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexstats.functions.vectors import has_nan
@@ -120,9 +120,19 @@ def _zero_normalized(vec: str):
     return F.transform(F.col(vec), lambda e: F.when(e == 0.0, F.lit(0.0)).otherwise(e))
 
 
-# A value whose copies make up at least this share of all rows is joined by
-# broadcast. At most 1 / HOT_SHARE values can qualify, whatever the data size.
-HOT_SHARE = 0.001
+# So many of the most copied values are joined by broadcast. Any other value
+# holds less than one row in HOT_VALUES, whatever the data size.
+HOT_VALUES = 1000
+
+
+def _value_key(id_col: str, vec: str, kind: str) -> Column:
+    """SHA-256 of a vector's value: 32 bytes that stand for it in shuffles, however long it is."""
+    value = F.col(vec) if kind == "long" else _zero_normalized(vec)
+    text = F.array_join(value.cast("array<string>"), ",", "null")
+    if kind == "double":
+        # NaN equals nothing: such a vector has a key of its own.
+        text = F.when(has_nan(vec), F.concat(F.lit("id "), F.col(id_col).cast("string"))).otherwise(text)
+    return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
 def first_equal_ids(df: DataFrame, id_col: str = "vec_id", vec: str = "vec", kind: str = "long") -> DataFrame:
@@ -133,27 +143,19 @@ def first_equal_ids(df: DataFrame, id_col: str = "vec_id", vec: str = "vec", kin
     0.0 equals -0.0 and NaN equals nothing, so a vector holding NaN is its own
     first.
 
-    Equal vectors are grouped by value with partial aggregation, which also
-    counts the copies. The smallest id is then joined back to every copy in
-    two parts, so that a value copied very many times never lands in one task:
-    values holding at least ``HOT_SHARE`` of all rows (at most 1 / HOT_SHARE of
-    them, so a bounded table) are broadcast and joined where the rows lie;
-    the remaining values, each a small share, take an ordinary shuffled join.
+    Only ids and SHA-256 keys of the vectors are shuffled. The smallest id of
+    each repeated value is joined back to its copies in two steps, so that a
+    value copied very many times never lands in one task: the ``HOT_VALUES``
+    most copied values are broadcast and joined where the rows lie, the
+    remaining values, each a small share, take an ordinary shuffled join.
     """
-    present = df.where(F.col(vec).isNotNull())
-    if kind == "double":
-        lone = present.where(has_nan(vec)).select(id_col, F.col(id_col).alias("first_equal_id"))
-        comparable = present.where(~has_nan(vec)).select(id_col, _zero_normalized(vec).alias(vec))
-    else:
-        lone = None
-        comparable = present.select(id_col, vec)
-    firsts = comparable.groupBy(vec).agg(F.min(id_col).alias("first_equal_id"), F.count(F.lit(1)).alias("copies"))
-    total = firsts.agg(F.sum("copies")).scalar()
-    is_hot = F.col("copies") >= F.lit(HOT_SHARE) * total
-    hot = firsts.where(is_hot).select(vec, F.col("first_equal_id").alias("hot_first"))
-    tagged = comparable.join(F.broadcast(hot), on=vec, how="left")
-    from_hot = tagged.where(F.col("hot_first").isNotNull()).select(id_col, F.col("hot_first").alias("first_equal_id"))
-    cold_rows = tagged.where(F.col("hot_first").isNull()).select(id_col, vec)
-    cold = cold_rows.join(firsts.where(~is_hot).select(vec, "first_equal_id"), on=vec, how="inner")
-    matched = from_hot.unionByName(cold.select(id_col, "first_equal_id"))
-    return matched if lone is None else matched.unionByName(lone)
+    keyed = df.where(F.col(vec).isNotNull()).select(id_col, _value_key(id_col, vec, kind).alias("key"))
+    keyed = keyed.where(F.col("key").isNotNull())
+    firsts = keyed.groupBy("key").agg(F.min(id_col).alias("first_equal_id"), F.count(F.lit(1)).alias("copies"))
+    repeated = firsts.where(F.col("copies") > 1)
+    hot = repeated.orderBy(F.desc("copies"), "key").limit(HOT_VALUES).select("key", F.col("first_equal_id").alias("hot_first"))
+    tagged = keyed.join(F.broadcast(hot), on="key", how="left")
+    # Rows that have their answer go on under their own id, which matches no key and spreads them evenly.
+    key = F.when(F.col("hot_first").isNull(), F.col("key")).otherwise(F.col(id_col).cast("string").cast("binary"))
+    rest = tagged.select(id_col, "hot_first", key.alias("key")).join(repeated.select("key", "first_equal_id"), on="key", how="left")
+    return rest.select(id_col, F.coalesce("hot_first", "first_equal_id", id_col).alias("first_equal_id"))

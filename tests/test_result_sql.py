@@ -14,8 +14,6 @@ from lexstats.plans import corpus, earlier_runs, keyed, outputs, vector_tables
 SQL_DIR = Path(corpus.__file__).parent / "sql"
 MODULES = [corpus, keyed, earlier_runs, vector_tables, outputs]
 TABLES = ["corpus_lines", "keyed_records", "stat_lines", "saved_stats", "count_vectors", "weight_vectors"]
-# Queries whose file-writing steps make them slow; covered at one scale only.
-SLOW = {"incremental_word_statistics", "upsert_running_statistics", "chained_statistics_job"}
 
 
 def _query(name):
@@ -53,8 +51,6 @@ def _duck(folder: str):
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("scale", ["tables_small", "tables_odd"])
 def test_query_matches_result_sql(spark, request, name, scale):
-    if name in SLOW and scale == "tables_odd":
-        pytest.skip("covered on the small tables")
     folder = request.getfixturevalue(scale)
     got = Counter(tuple(_norm(x) for x in r) for r in _query(name)(spark, folder).collect())
     want = Counter(tuple(_norm(x) for x in r) for r in _duck(folder).execute((SQL_DIR / f"{name}.sql").read_text()).fetchall())

@@ -172,3 +172,15 @@ def test_first_equal_ids_with_one_value_copied_across_a_third(spark, capsys):
     capsys.readouterr()
     out.explain()
     assert "BroadcastExchange" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("kind, name", [("long", "count_vectors"), ("double", "weight_vectors")])
+def test_first_equal_ids_shuffles_no_vectors(spark, tables_medium, capsys, kind, name):
+    out = first_equal_ids(spark.read.parquet(f"{tables_medium}/{name}.parquet"), kind=kind)
+    out.collect()
+    capsys.readouterr()
+    out.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 2
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("hashpartitioning(vec" in line for line in shuffled)
