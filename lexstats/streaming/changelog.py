@@ -3,17 +3,19 @@
 A streaming aggregation in update mode emits, per micro-batch, the rows of
 the keys that changed, each carrying the key's full running value (not a
 delta). The sink writes every micro-batch attempt to its own fresh folder
-``batch_id=<n>/attempt=<id>``; nothing is overwritten or deleted. A batch
-that Spark re-runs after a failure produces the same running values again,
-so a second (or partial) attempt can never make a key count twice. The
-current table is the latest row per key across all batches, which
-``latest_rows`` computes with one grouped ``max_by``.
-
-``compact`` keeps that read short for a long-running stream: it stores the
-latest rows up to the newest batch as a snapshot in a fresh hidden folder and
-commits it; readers then combine the newest committed snapshot with only the
-batches after it (pruned by the ``batch_id`` partition column). Old batch
-folders stay untouched.
+``batch_id=<n>/attempt=<id>`` and then marks the batch complete; nothing is
+overwritten or deleted. A batch that Spark re-runs after a failure produces
+the same running values again, so a second (or partial) attempt can never
+make a key count twice. The current table is the latest row per key across
+all completed batches, which ``latest_rows`` computes with one grouped
+``max_by``.
+
+Every ``compact_every`` batches the sink stores the latest rows so far as a
+snapshot in a fresh hidden folder and commits it. Readers combine the newest
+committed snapshot with the batches after it and open no older folder, so a
+read stays short however long the stream has run. Batches are numbered without
+gaps, so the ones after a snapshot are found by their numbers, without listing
+the log. Old batch folders stay untouched.
 """
 
 from __future__ import annotations
@@ -25,83 +27,79 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexstats.session import path_exists
 from lexstats.sources.committed import latest_attempt, write_committed
 
+COMPACT_EVERY = 100
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<n>``."""
+
+def changelog_writer(path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<n>``.
+
+    ``keys`` name the rows; after every ``compact_every`` batches the log is compacted.
+    """
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
-        # Marks the batch complete; compaction only covers marked batches.
+        # Marks the batch complete; readers and compaction only cover marked batches.
         marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-        marker.write.mode("errorifexists").json(f"{root}/_done/{batch_id}-{attempt}")
+        marker.write.mode("errorifexists").json(f"{root}/_done/{batch_id}/{attempt}")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, root, keys)
 
     return write
 
 
-def _batches(spark: SparkSession, path: str) -> DataFrame | None:
+def _snapshot(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot and the last batch it covers (-1 without a snapshot)."""
     try:
-        return spark.read.option("basePath", path).parquet(path).drop("attempt")
-    except AnalysisException:
-        return None
-
-
-def _snapshot(spark: SparkSession, path: str) -> tuple[DataFrame | None, int | None]:
-    try:
-        last = latest_attempt(spark, f"{path.rstrip('/')}/_compacted")
+        last = latest_attempt(spark, f"{path}/_compacted")
     except AnalysisException:
         last = None
     if last is None:
-        return None, None
+        return None, -1
     snap = spark.read.parquet(last)
     upto = snap.select("upto").first()
-    snap = snap.drop("upto").withColumn("batch_id", F.lit(-1).cast("int"))
-    return snap, (None if upto is None else upto[0])
-
-
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row of every key in a change log (columns as written)."""
-    snap, upto = _snapshot(spark, path)
-    batches = _batches(spark, path)
-    if batches is not None and upto is not None:
-        batches = batches.where(F.col("batch_id") > upto)
-    parts = [d for d in (snap, batches) if d is not None]
+    return snap.drop("upto").withColumn("batch_id", F.lit(-1)), (-1 if upto is None else upto[0])
+
+
+def _current(spark: SparkSession, path: str, keys: Sequence[str]) -> tuple[DataFrame | None, int, int]:
+    """The latest row of every key, the last batch of the snapshot and the last completed batch."""
+    snap, covered = _snapshot(spark, path)
+    done = covered
+    while path_exists(spark, f"{path}/_done/{done + 1}"):
+        done += 1
+    parts = [] if snap is None else [snap]
+    if done > covered:
+        folders = [f"{path}/batch_id={n}" for n in range(covered + 1, done + 1)]
+        parts.append(spark.read.option("basePath", path).parquet(*folders).drop("attempt"))
     if not parts:
-        raise FileNotFoundError(f"no change-log data at {path}")
+        return None, covered, done
     log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]), covered, done
 
 
-def _last_done(spark: SparkSession, path: str) -> int | None:
-    try:
-        return spark.read.schema("batch_id BIGINT").json(f"{path.rstrip('/')}/_done/*").agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        return None
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key in a change log (columns as written)."""
+    rows, _, _ = _current(spark, path.rstrip("/"), keys)
+    if rows is None:
+        raise FileNotFoundError(f"no change-log data at {path}")
+    return rows
 
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> str | None:
     """Store the latest rows of the completed batches as a committed snapshot.
 
-    Returns the snapshot folder, or None when no batch is complete. Safe to
-    run while the stream writes: only batches marked complete are covered,
-    and everything after them is read on top of the snapshot.
+    Returns the snapshot folder, or None when no batch was completed since the
+    last one. Safe to run while the stream writes: everything after the
+    covered batches is read on top of the snapshot.
     """
-    done = _last_done(spark, path)
-    if done is None:
+    root = path.rstrip("/")
+    rows, covered, done = _current(spark, root, keys)
+    if done == covered:
         return None
-    snap, upto = _snapshot(spark, path)
-    batches = _batches(spark, path)
-    if batches is not None:
-        low = upto if upto is not None else -1
-        batches = batches.where((F.col("batch_id") > low) & (F.col("batch_id") <= done))
-    parts = [d for d in (snap, batches) if d is not None]
-    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id")).alias("v"))
-    rows = latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-    return write_committed(rows.withColumn("upto", F.lit(done).cast("bigint")), f"{path.rstrip('/')}/_compacted")
+    return write_committed(rows.withColumn("upto", F.lit(done).cast("bigint")), f"{root}/_compacted")

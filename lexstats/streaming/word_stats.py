@@ -31,18 +31,21 @@ from lexstats.operators.counters import counters_of_marked
 from lexstats.streaming.changelog import changelog_writer, latest_rows
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Rows of the files arriving in ``source_dir``, oldest files first."""
-    return (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(source_dir)
-    )
+def file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Rows of the files arriving in ``source_dir``, oldest files first.
+
+    A micro-batch takes all files that wait, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.format(fmt).schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(source_dir)
 
 
-def _start(agg: DataFrame, changelog_dir: str, checkpoint_dir: str, name: str | None, available_now: bool) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog_dir)).option(
+def _start(
+    agg: DataFrame, keys: list[str], changelog_dir: str, checkpoint_dir: str, name: str | None, available_now: bool
+) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog_dir, keys)).option(
         "checkpointLocation", checkpoint_dir
     )
     if name:
@@ -74,7 +77,7 @@ def start_word_statistics(
     """
     keys = list(by or [])
     paragraphs = W.paragraphs(texts.select(*keys, text), text, keys, position=None)
-    return _start(marked_stream_moments(paragraphs, text, keys), changelog_dir, checkpoint_dir, name, available_now)
+    return _start(marked_stream_moments(paragraphs, text, keys), [*keys, "word"], changelog_dir, checkpoint_dir, name, available_now)
 
 
 def start_keyed_word_statistics(
@@ -87,7 +90,7 @@ def start_keyed_word_statistics(
 ) -> StreamingQuery:
     """Start a stream of word statistics over the text parts of ``key<TAB>text`` lines."""
     texts = W.keyed_lines(lines, line).select("text")
-    return _start(marked_stream_moments(texts), changelog_dir, checkpoint_dir, name, available_now)
+    return _start(marked_stream_moments(texts), ["word"], changelog_dir, checkpoint_dir, name, available_now)
 
 
 def start_merge_saved_stats(
@@ -107,7 +110,7 @@ def start_merge_saved_stats(
     valid = V.valid_saved_stats(saved)
     once = valid.select(*V.RUN_KEY).dropDuplicates(V.RUN_KEY)
     merged = M.sum_moments(once)
-    merge_q = _start(merged, changelog_dir, checkpoint_dir.rstrip("/") + "/merge", name, available_now)
+    merge_q = _start(merged, ["word"], changelog_dir, checkpoint_dir.rstrip("/") + "/merge", name, available_now)
     rejects = V.saved_stats_rejects(saved)
     writer = (
         rejects.writeStream.outputMode("append")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexstats.operators import moments as M
 from lexstats.sources.stats_files import SAVED_STATS_SCHEMA
 from lexstats.streaming import word_stats as S
-from lexstats.streaming.changelog import compact
+from lexstats.streaming.changelog import changelog_writer, compact, latest_rows
 from tests.helpers import as_dict, multiset, texts
 
 SCHEMA = "text string"
@@ -74,3 +74,18 @@ def test_stream_per_slice(spark, scratch):
     got = multiset(S.read_statistics(spark, log, ["corpus"]))
     batch = M.corpus_word_statistics(spark.createDataFrame(rows, "corpus string, text string"), "text", by=["corpus"])
     assert got == multiset(batch)
+
+
+def test_log_of_many_batches_is_read_from_the_last_snapshot_on(spark, scratch):
+    write = changelog_writer(scratch, ["word"], compact_every=3)
+    for n in range(8):
+        write(spark.createDataFrame([("each", n), (f"only {n}", n)], "word string, n bigint"), n)
+    # A batch that Spark runs again after a failure.
+    write(spark.createDataFrame([("each", 7), ("only 7", 7)], "word string, n bigint"), 7)
+    latest = latest_rows(spark, scratch, ["word"])
+    assert as_dict(latest) == {"each": (7,)} | {f"only {n}": (n,) for n in range(8)}
+    folders = {f.removeprefix("file://").removeprefix(scratch).split("/")[1] for f in latest.inputFiles()}
+    assert folders == {"_compacted", "batch_id=6", "batch_id=7"}
+    assert compact(spark, scratch, ["word"]) is not None
+    assert compact(spark, scratch, ["word"]) is None
+    assert latest_rows(spark, scratch, ["word"]).count() == 9
