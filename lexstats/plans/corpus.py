@@ -7,6 +7,7 @@ row's text holds one or more physical lines (paragraphs); see
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from lexstats.operators import moments as M
 from lexstats.operators import sketches as S
 from lexstats.operators import words as W
 from lexstats.plans.tables import table, text_table
+from lexstats.sources.text_files import rows_of_listed_paths
 
 CORPUS = "corpus_lines"
 # The file holding lines merged from all sources, listed twice by read_multi_path.
@@ -165,20 +167,19 @@ def merge_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.where(differs)
 
 
-def read_multi_path(
-    spark: SparkSession, tables_dir: str, repeated: tuple[str, ...] = (MERGED_INBOX_FILE,)
-) -> DataFrame:
-    """Rows of every file of the corpus listed once, and of ``repeated`` files listed again.
+def read_multi_path(spark: SparkSession, tables_dir: str, paths: Iterable[str] | None = None) -> DataFrame:
+    """``file_path, line_no, text`` of every row of the listed files, once for each listing.
 
-    Every file of the table is in the list once, so each row appears once
-    plus once for each further listing of its file. The copies are made
-    where the rows lie, without a join or shuffle, however many rows one
-    file holds.
+    ``paths`` is a list of file paths of the corpus; one listed twice gives its
+    rows twice. Without it, every file is listed once and the merged inbox file
+    once more; those copies are made where the rows lie, without a join or
+    shuffle, however many rows one file holds.
     """
     rows = table(spark, tables_dir, CORPUS).select("file_path", "line_no", "text")
-    listings = F.lit(1)
-    for p in repeated:
-        listings = listings + F.when(F.col("file_path") == F.lit(p), 1).otherwise(0)
+    if paths is not None:
+        listed = spark.createDataFrame([(p,) for p in paths], "file_path string")
+        return rows_of_listed_paths(rows, listed).select("file_path", "line_no", "text")
+    listings = F.when(F.col("file_path") == F.lit(MERGED_INBOX_FILE), 2).otherwise(1)
     copies = rows.select("file_path", "line_no", "text", F.explode(F.sequence(F.lit(1), listings)).alias("copy"))
     return copies.select("file_path", "line_no", "text")
 

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from lexstats.functions.stats import stats_line
 from lexstats.operators.validation import valid_stat_lines
-from lexstats.sources.text_files import split_path_list
+from lexstats.sources.text_files import listed_lines
 
 STATISTICS_SCHEMA = T.StructType(
     [
@@ -70,20 +70,13 @@ def write_stats_text(stats: DataFrame, path: str, files: int | None = None, sort
 
 def read_stats_lines(spark: SparkSession, paths: str | Iterable[str], run_id: int | None = None) -> DataFrame:
     """Raw lines of text output folders: ``run_id, part_file, line``."""
-    frames = []
-    for p in split_path_list(paths):
-        df = spark.read.text(p)
-        frames.append(
-            df.select(
-                F.lit(run_id).cast("bigint").alias("run_id"),
-                F.col("_metadata.file_name").alias("part_file"),
-                F.col("value").alias("line"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return listed_lines(
+        spark,
+        paths,
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.col("_metadata.file_name").alias("part_file"),
+        F.col("value").alias("line"),
+    )
 
 
 def read_stats_text(spark: SparkSession, paths: str | Iterable[str], run_id: int | None = None) -> DataFrame:

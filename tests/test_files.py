@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from lexstats.sources.stats_files import (
     stats_lines,
     write_stats_text,
 )
-from lexstats.sources.text_files import read_keyed_text, read_text_lines, split_path_list
+from lexstats.sources.text_files import read_keyed_text, read_text_lines, scans_of_listed_paths, split_path_list
 from tests.helpers import as_dict, texts
 
 
@@ -187,3 +188,23 @@ def test_statistics_lines_may_not_end_in_a_line_break(spark):
     rows = spark.createDataFrame([(line + end,) for end in ["", "\r", "\n", "\r\n"]], "line string")
     got = [r[0] for r in rows.select(F.split("line", "\t")[1].rlike(STATS_VALUE_PATTERN)).collect()]
     assert got == [True, False, False, False]
+
+
+def test_listed_paths_share_scans_unless_they_overlap(spark, scratch):
+    many = [f"/in/{i}.txt" for i in range(1000)]
+    assert scans_of_listed_paths(many) == [(many, 1)]
+    assert scans_of_listed_paths(["/in/a", "/in/b", "file:/in/a"]) == [(["/in/a", "/in/b"], 1), (["file:/in/a"], 1)]
+    assert scans_of_listed_paths(["/in/", "/in/a", "/in/b", "/inside", "/in/a"]) == [(["/in/", "/inside"], 1), (["/in/b"], 1), (["/in/a"], 2)]
+    assert scans_of_listed_paths(["/in/x*", "/in/xy", "/out"]) == [(["/in/x*", "/out"], 1), (["/in/xy"], 1)]
+    assert scans_of_listed_paths(["in", "/work/in"]) == [(["in"], 1), (["/work/in"], 1)]
+
+
+def test_folder_and_file_inside_it_count_twice(spark, scratch):
+    for name in "abc":
+        Path(scratch, "in").mkdir(exist_ok=True)
+        Path(scratch, "in", f"{name}.txt").write_text(f"{name}\n")
+    read = lambda *paths: sorted(r.text for r in read_text_lines(spark, [f"{scratch}/{p}" for p in paths]).collect())
+    assert read("in/a.txt", "in/c.txt") == ["a", "c"]
+    assert read("in", "in/a.txt") == ["a", "a", "b", "c"]
+    assert read("in", "in/a.txt", "in/b.txt", "in/a.txt") == ["a", "a", "a", "b", "b", "c"]
+    assert read("in/*.txt", "in/b.txt") == ["a", "b", "b", "c"]
