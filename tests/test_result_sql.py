@@ -9,10 +9,10 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from lexstats.plans import corpus, earlier_runs, keyed, outputs, vector_tables
+from lexstats.plans import corpus, earlier_runs, keyed, outputs, vector_tables, word_patterns
 
 SQL_DIR = Path(corpus.__file__).parent / "sql"
-MODULES = [corpus, keyed, earlier_runs, vector_tables, outputs]
+MODULES = [corpus, keyed, earlier_runs, vector_tables, outputs, word_patterns]
 TABLES = ["corpus_lines", "keyed_records", "stat_lines", "saved_stats", "count_vectors", "weight_vectors"]
 
 
