@@ -24,6 +24,8 @@ FILTERS = 10
 #: Labelled texts that training takes of each language at most, one stretch of up to PIECE characters from each.
 SAMPLE = 1000
 PIECE = 400
+#: So many times the sample is drawn by a share of the ids' hashes before the exact choice.
+SPARE = 3
 EPOCHS = 25
 UNKNOWN = "und"
 
@@ -110,10 +112,18 @@ def train(pieces: list[str], labels: list[str], seed: int = 5) -> ByteNetwork:
 
 
 def fit(docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> ByteNetwork | None:
-    """Train on at most ``sample`` labelled texts of each language, chosen by a hash of their id; None without any."""
+    """Train on at most ``sample`` labelled texts of each language, chosen by a hash of their id; None without any.
+
+    Of a language with many texts only a share that shrinks with their number
+    is drawn, so the rows to choose from stay as few however large the table is.
+    """
     text, order = F.col(text_col), F.xxhash64(F.col(id_col))
     start = F.lit(1) + F.pmod(order, F.greatest(F.length(text) - PIECE + 1, F.lit(1))).cast("int")
-    labelled = docs.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}")).select(F.col(lang_col).alias("lang"), F.substring(text, start, F.lit(PIECE)).alias("piece"), order.alias("turn"))
+    share = F.lit(1.0)
+    for row in docs.groupBy(F.col(lang_col).alias("lang")).count().where(F.col("lang").isNotNull() & (F.col("count") > SPARE * sample)).collect():
+        share = F.when(F.col(lang_col) == row["lang"], F.lit(SPARE * sample / row["count"])).otherwise(share)
+    drawn = F.pmod(F.xxhash64(F.lit("drawn"), F.col(id_col)), F.lit(1 << 30)) < share * (1 << 30)
+    labelled = docs.where(F.col(lang_col).isNotNull() & drawn & text.rlike(r"\p{L}")).select(F.col(lang_col).alias("lang"), F.substring(text, start, F.lit(PIECE)).alias("piece"), order.alias("turn"))
     chosen = labelled.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "piece"))).where(F.col("rank") <= sample)
     rows = chosen.select("lang", "piece", "turn").orderBy("turn", "piece").collect()
     return train([r["piece"] for r in rows], [r["lang"] for r in rows]) if rows else None
