@@ -9,8 +9,10 @@
    family. With 45 bands of 6 values a pair at similarity 0.8 is missed with a
    chance of one in a million, at higher similarities far less.
 3. The words of a family meet again and links are confirmed on the full sets.
-   A family too large for one task is dealt into blocks, and every pair of
-   blocks is compared in a task of its own.
+   In a family too large for one task, texts first meet the smallest text they
+   share a band with, which connects most of a large group of copies. Only
+   what is still outside the family's largest component is then compared with
+   all the rest, block by block.
 4. Confirmed links are joined into components.
 """
 
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexstats.llm.components import connected_components
@@ -144,9 +146,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands = classes.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("key"))
     pivots = bands.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
     neighbours = bands.join(stored(pivots.select("key", "pivot"), "band-pivots"), "key").where("doc_id <> pivot")
-    families = connected_components(neighbours.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
+    neighbours = stored(neighbours.select("doc_id", "pivot"), "band-neighbours")
+    families = connected_components(neighbours.toDF("a", "b"))
 
-    links = _family_links(rows, families, size, similarity, block_chars)
+    links = _family_links(rows, families, neighbours, size, similarity, block_chars)
     components = connected_components(links)
     merged = classes.join(components, classes.first_id == components.node, "left").where("copies > 1 or component < first_id")
     merged = stored(merged.select(*key, F.coalesce("component", "first_id").alias("component_id")), "near-classes")
@@ -154,20 +157,61 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return features.join(merged, key, "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def _family_links(rows: DataFrame, families: DataFrame, size: int, similarity: int, block_chars: int) -> DataFrame:
+def _chars() -> Column:
+    return F.sum(F.length("text") + 64)
+
+
+def _links(tasks: DataFrame, keys: list[str], size: int, similarity: int) -> DataFrame:
+    return tasks.groupBy(*keys).applyInPandas(_linked(size, similarity), "a long, b long")
+
+
+def _family_links(rows: DataFrame, families: DataFrame, neighbours: DataFrame, size: int, similarity: int, block_chars: int) -> DataFrame:
     """Confirmed links ``a, b`` inside the families ``node, component``; enough of them to connect what is linked."""
     members = families.join(rows.withColumnRenamed("doc_id", "node"), "node").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "text")
     members = stored(members, "family-texts")
-    chars = members.groupBy("family").agg(F.sum(F.length("text") + 64).alias("chars"))
-    trays = int((chars.agg(F.sum("chars")).first()[0] or 0) // (block_chars // 8)) + 1
-    # Small families share a tray; a large one has blocks of its own, and a task for every pair of them.
-    blocks = F.ceil(F.col("chars") / F.lit(block_chars)).cast("int")
-    dealt = members.join(chars.select("family", blocks.alias("blocks")), "family")
-    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high")))
-    tray = F.when(F.col("blocks") > 1, F.col("family")).otherwise(-1 - F.pmod(F.xxhash64("family"), F.lit(trays)))
-    tasks = dealt.select("doc_id", "text", tray.alias("tray"), F.explode(pair).alias("pair")).select("doc_id", "text", "tray", "pair.low", "pair.high")
-    return tasks.groupBy("tray", "low", "high").applyInPandas(_linked(size, similarity), "a long, b long")
+    # Sizes are stored so that joins with them can split a large family.
+    sizes = stored(members.groupBy("family").agg(_chars().alias("chars")), "family-sizes")
+    trays = int((sizes.agg(F.sum("chars")).first()[0] or 0) // (block_chars // 8)) + 1
+    small = members.join(sizes.where(F.col("chars") <= block_chars), "family").withColumn("tray", F.pmod(F.xxhash64("family"), F.lit(trays)))
+    links = _links(small.select("doc_id", "text", "tray"), ["tray"], size, similarity)
+    large = sizes.where(F.col("chars") > block_chars).select("family")
+    if large.isEmpty():
+        return links
+    members = members.join(large, "family")
+    first = _pivot_links(members, neighbours, size, similarity, block_chars, trays)
+    return links.union(first).union(_remaining_links(members, first, size, similarity, block_chars))
+
+
+def _pivot_links(members: DataFrame, neighbours: DataFrame, size: int, similarity: int, block_chars: int, trays: int) -> DataFrame:
+    """Links among the texts that share their smallest pivot; every block of them holds the pivot's text too."""
+    nests = neighbours.groupBy("doc_id").agg(F.min("pivot").alias("nest"))
+    members = stored(members.join(nests, "doc_id", "left").select("doc_id", "text", F.coalesce("nest", "doc_id").alias("nest")), "pivot-texts")
+    blocks = F.ceil(_chars() / F.lit(block_chars)).cast("int")
+    sizes = stored(members.groupBy("nest").agg(blocks.alias("blocks")), "pivot-sizes")
+    tray = F.when(F.col("blocks") > 1, F.col("nest")).otherwise(-1 - F.pmod(F.xxhash64("nest"), F.lit(trays))).alias("tray")
+    placed = members.join(sizes, "nest").select("doc_id", "text", tray, F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
+    pivots = members.drop("nest").join(sizes, F.col("doc_id") == F.col("nest"))
+    pivots = pivots.select("doc_id", "text", tray, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    return stored(_links(placed.union(pivots), ["tray", "block"], size, similarity), "pivot-links")
+
+
+def _remaining_links(members: DataFrame, first: DataFrame, size: int, similarity: int, block_chars: int) -> DataFrame:
+    """Links of the texts outside each family's largest component so far, with each other and with that component."""
+    known = connected_components(first)
+    members = members.join(known, members.doc_id == known.node, "left").select("doc_id", "family", "text", F.coalesce("component", "doc_id").alias("component"))
+    members = stored(members, "component-texts")
+    sizes = members.groupBy("family", "component").agg(_chars().alias("chars"))
+    count = lambda chars: F.ceil(chars / F.lit(block_chars)).cast("int")
+    most = F.max("chars")
+    sizes = sizes.groupBy("family").agg(F.max_by("component", F.struct("chars", "component")).alias("main"), count(most).alias("inner"), count(F.sum("chars") - most).alias("outer"))
+    dealt = members.join(stored(sizes.where("outer > 0"), "component-sizes"), "family")
+    # The largest component has the first blocks, which need not meet each other.
+    inside, turn = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    block = F.when(inside, F.pmod(turn, "inner")).otherwise(F.col("inner") + F.pmod(turn, "outer")).cast("int")
+    others = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    tasks = dealt.select("doc_id", "text", "family", block.alias("block"), F.explode(others).alias("other"))
+    tasks = tasks.select("doc_id", "text", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return _links(tasks, ["family", "low", "high"], size, similarity)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, similarity: int = 80) -> DataFrame:
