@@ -8,6 +8,8 @@ storage, so the result shows what a consumer of the output would see.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from lexstats.operators import moments as M
 from lexstats.plans import corpus as corpus_queries
 from lexstats.plans import jobs as J
 from lexstats.plans.earlier_runs import merged_saved_stats
-from lexstats.plans.running_table import IncrementalStatistics, StatisticsTable, corpus_moments
+from lexstats.plans.running_table import CorrectedStatistics, IncrementalStatistics, StatisticsTable, corpus_moments
 from lexstats.plans.tables import table, table_path
 from lexstats.session import new_work_dir
 from lexstats.sources import stats_files as SF
@@ -124,3 +126,10 @@ def incremental_word_statistics(spark: SparkSession, tables_dir: str) -> DataFra
     inc = IncrementalStatistics(spark, new_work_dir(spark, "incremental") + "/table")
     inc.run(table(spark, tables_dir, "corpus_lines").select("line_id", "loaded_at", "text"))
     return inc.read()
+
+
+def corrected_word_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics in which each line of a file counts once, in its latest version, kept current quarter by quarter."""
+    corrected = CorrectedStatistics(spark, new_work_dir(spark, "corrected") + "/table", step=timedelta(days=91))
+    corrected.run(table(spark, tables_dir, "corpus_lines").select("file_path", "line_no", "line_id", "loaded_at", "text"))
+    return corrected.read()

@@ -96,13 +96,15 @@ class StatisticsTable:
     def apply(self, moments: DataFrame, batch_id: str, upper: int | None = None, edge: str | None = None) -> bool:
         """Fold a batch of ``word, para_count, total_count, sum_squares`` into the table.
 
+        Negative counts take earlier ones back; a word left in no paragraph goes.
         Returns False (and changes nothing) when the batch was applied before.
         """
         if self.has_batch(batch_id):
             return False
         v, folder, _ = self._latest()
         current = self._read(folder).select("word", *M.MOMENT_COLUMNS)
-        merged = M.merge_word_statistics(current, moments.select("word", *M.MOMENT_COLUMNS))
+        summed = M.sum_moments(current.unionByName(moments.select("word", *M.MOMENT_COLUMNS)))
+        merged = M.with_mean_variance(summed.where(F.col("para_count") > 0))
         new_folder = f"_v{v + 1}-{uuid.uuid4().hex}"
         merged.select(*STATISTICS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{new_folder}")
         record = [(v + 1, new_folder, batch_id, upper, edge, datetime.now(timezone.utc))]
@@ -147,17 +149,54 @@ class IncrementalStatistics:
             edge = f"_edge-{uuid.uuid4().hex}"
             lines.where(ts == F.lit(last)).select(line_id).write.parquet(f"{self.table.root}/{edge}")
             batch = pending.where(ts <= F.lit(last))
-            self.table.apply(corpus_moments(batch), f"{edge}<={last}", upper=last, edge=edge)
+            self.table.apply(self._changes(lines, batch, ts, line_id), f"{edge}<={last}", upper=last, edge=edge)
             applied += 1
         return applied
 
+    def _changes(self, lines: DataFrame, batch: DataFrame, ts: Column, line_id: str) -> DataFrame:
+        """What the lines of ``batch`` add to the word moments."""
+        return corpus_moments(batch)
+
+    def _at_edge(self, lines: DataFrame, ts: Column, line_id: str, how: str) -> DataFrame:
+        """Lines of the last instant read: those counted already (``left_semi``) or not yet (``left_anti``)."""
+        known = self.spark.read.parquet(f"{self.table.root}/{self.table.edge()}").select(F.col(line_id).alias("__counted"))
+        return lines.where(ts == F.lit(self.table.last_upper())).join(known, F.col(line_id) == F.col("__counted"), how)
+
     def _pending(self, lines: DataFrame, ts: Column, line_id: str) -> DataFrame:
         done = self.table.last_upper()
         if done is None:
             return lines
-        known = self.spark.read.parquet(f"{self.table.root}/{self.table.edge()}").select(F.col(line_id).alias("__counted"))
-        at_edge = lines.where(ts == F.lit(done)).join(known, F.col(line_id) == F.col("__counted"), "left_anti")
-        return lines.where(ts > F.lit(done)).unionByName(at_edge)
+        return lines.where(ts > F.lit(done)).unionByName(self._at_edge(lines, ts, line_id, "left_anti"))
+
+    def _counted(self, lines: DataFrame, ts: Column, line_id: str) -> DataFrame:
+        done = self.table.last_upper()
+        if done is None:
+            return lines.where(F.lit(False))
+        return lines.where(ts < F.lit(done)).unionByName(self._at_edge(lines, ts, line_id, "left_semi"))
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class CorrectedStatistics(IncrementalStatistics):
+    """Word statistics of a line table in which lines are delivered again or corrected.
+
+    A line is known by ``file_path`` and ``line_no`` and counts once, in the
+    version with the greatest ``loaded_at``, then ``line_id``; a latest version
+    without text counts nothing. Each batch takes the counts of the versions it
+    replaces back out of the table. Those are looked up among the lines read
+    before, so ``lines`` must still hold them.
+    """
+
+    LINE = ["file_path", "line_no"]
+
+    def _changes(self, lines: DataFrame, batch: DataFrame, ts: Column, line_id: str) -> DataFrame:
+        earlier = self._counted(lines, ts, line_id).join(batch.select(*self.LINE).distinct(), self.LINE, "left_semi")
+        versions = earlier.withColumn("old", F.lit(True)).unionByName(batch.withColumn("old", F.lit(False)))
+        order = F.struct(ts, line_id)
+        latest = versions.groupBy(*self.LINE).agg(F.max_by("text", order).alias("now"), F.max_by("text", F.when(F.col("old"), order)).alias("before"))
+        signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("text")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("text")))
+        # A line delivered again unchanged takes no part.
+        texts = latest.where(~F.col("now").eqNullSafe(F.col("before"))).select(F.inline(signed))
+        moments = M.word_moments(W.paragraphs(texts, "text", ["sign"], position=None), "text", ["sign"])
+        return moments.select("word", *[(F.col("sign") * F.col(c)).alias(c) for c in M.MOMENT_COLUMNS])

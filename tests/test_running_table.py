@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from lexstats.operators import moments as M
 from lexstats.plans import corpus as Q
-from lexstats.plans.running_table import IncrementalStatistics, StatisticsTable
+from lexstats.plans.running_table import CorrectedStatistics, IncrementalStatistics, StatisticsTable
 from lexstats.plans.tables import table
 from tests.helpers import as_dict, texts
 
@@ -47,3 +47,20 @@ def test_lines_that_arrive_after_a_run_are_counted_once(spark, scratch):
     assert inc.run(frame(rows)) == 1
     assert inc.run(frame(rows)) == 0
     assert as_dict(inc.read()) == {"a": (3, 3, 3, 1.0, 0.0), "b": (2, 3, 5, 1.5, 0.25), "c": (2, 2, 2, 1.0, 0.0)}
+
+
+def test_corrected_lines_count_once_in_their_latest_version(spark, scratch):
+    day = lambda d: datetime(2026, 1, d)
+    schema = "file_path string, line_no long, line_id long, loaded_at timestamp, text string"
+    rows = [("f", 0, 1, day(1), "a a"), ("f", 1, 2, day(1), "b"), ("g", 0, 3, day(1), "a"), ("g", 1, 9, day(1), "d")]
+    run = lambda: CorrectedStatistics(spark, f"{scratch}/corrected").run(spark.createDataFrame(rows, schema))
+    read = lambda: as_dict(CorrectedStatistics(spark, f"{scratch}/corrected").read())
+    assert run() == 1
+    assert read() == {"a": (2, 3, 5, 1.5, 0.25), "b": (1, 1, 1, 1.0, 0.0), "d": (1, 1, 1, 1.0, 0.0)}
+    # Delivered again unchanged, corrected at the same instant under a greater id, and emptied.
+    rows += [("f", 0, 4, day(2), "a a"), ("f", 1, 5, day(1), "c"), ("g", 1, 6, day(2), None)]
+    assert run() == 1
+    assert read() == {"a": (2, 3, 5, 1.5, 0.25), "c": (1, 1, 1, 1.0, 0.0)}
+    rows += [("g", 1, 7, day(3), "c"), ("f", 0, 8, day(3), "e")]
+    assert run() == 1 and run() == 0
+    assert read() == {"a": (1, 1, 1, 1.0, 0.0), "c": (2, 2, 2, 1.0, 0.0), "e": (1, 1, 1, 1.0, 0.0)}
