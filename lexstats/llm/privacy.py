@@ -87,9 +87,11 @@ def _surroundings(found: DataFrame) -> DataFrame:
     """``text_key, entity, place, around, from_at``: the text on both sides of each identifier, without cut words."""
     one = found.select("doc_id", "text_key", "text", F.explode("spans").alias("s"))
     entity = F.concat_ws(":", F.col("s.kind"), F.when(F.col("s.kind") == 0, F.lower("s.value")).otherwise(F.regexp_replace("s.value", "[^0-9.]", "")))
-    low = F.greatest(F.col("s.start") - REACH, F.lit(0))
-    left = F.regexp_replace(F.substring("text", low + 1, F.col("s.start") - low), r"^[\p{L}\p{N}_]+", "")
-    right = F.regexp_replace(F.substring("text", F.col("s.end") + 1, F.lit(REACH)), r"[\p{L}\p{N}_]+$", "")
+    # One more character tells whether the window cuts a word; it goes with what it cuts.
+    start, end = F.col("s.start"), F.col("s.end")
+    left = F.when(start > REACH, F.regexp_replace(F.substring("text", start - REACH, F.lit(REACH + 1)), rf"(?s)\A(?:{WORD}|.)", "")).otherwise(F.substring("text", F.lit(1), start))
+    right = F.substring("text", end + 1, F.lit(REACH + 1))
+    right = F.when(F.length(right) > REACH, F.regexp_replace(right, rf"(?s)(?:{WORD}|.)\z", "")).otherwise(right)
     sides = F.array(F.struct(left.alias("around"), (F.col("s.start") - F.length(left)).alias("from_at")), F.struct(right.alias("around"), F.col("s.end").alias("from_at")))
     return one.select("doc_id", "text_key", entity.alias("entity"), F.xxhash64(left, right).alias("place"), F.explode(sides).alias("side")).select("doc_id", "text_key", "entity", "place", "side.*")
 
