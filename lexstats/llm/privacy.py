@@ -4,19 +4,19 @@ Four kinds of identifiers are found by pattern and checked: e-mail addresses,
 IP addresses, payment card numbers and phone numbers. Removing them is not
 enough when the words around them give the same person away, so the corpus
 itself tells which terms do: for an identifier ``e`` that occurs in several
-different places and a term ``t`` near it, the share of the identifier's
-information that the term discloses is
+different places and a term ``t`` near it or in the same texts, the share of the
+identifier's information that the term discloses is
 
     PMI(e, t) / IC(e) = 1 + log2 P(e | t) / IC(e),    IC(e) = -log2 P(e)
 
 with probabilities from counts of documents. A term that discloses nearly all of it is
-removed beside the identifier, one that discloses much is generalised to the
-kind of term it is.
+removed from the whole text that holds the identifier, one that discloses much is
+generalised to the kind of term it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexstats.llm.scratch import stored
@@ -83,27 +83,53 @@ def identifiers(text: Column) -> Column:
     return F.concat(*[_of_kind(text, number) for number in range(len(KINDS))])
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+
 def _surroundings(found: DataFrame) -> DataFrame:
-    """``text_key, entity, place, around, from_at``: the text on both sides of each identifier, without cut words."""
-    one = found.select("doc_id", "text_key", "text", F.explode("spans").alias("s"))
+    """``text_key, entity, place, around``: the text on both sides of each identifier, without cut words."""
+    one = found.select("text_key", "text", F.explode("spans").alias("s"))
     entity = F.concat_ws(":", F.col("s.kind"), F.when(F.col("s.kind") == 0, F.lower("s.value")).otherwise(F.regexp_replace("s.value", "[^0-9.]", "")))
     # One more character tells whether the window cuts a word; it goes with what it cuts.
     start, end = F.col("s.start"), F.col("s.end")
     left = F.when(start > REACH, F.regexp_replace(F.substring("text", start - REACH, F.lit(REACH + 1)), rf"(?s)\A(?:{WORD}|.)", "")).otherwise(F.substring("text", F.lit(1), start))
     right = F.substring("text", end + 1, F.lit(REACH + 1))
     right = F.when(F.length(right) > REACH, F.regexp_replace(right, rf"(?s)(?:{WORD}|.)\z", "")).otherwise(right)
-    sides = F.array(F.struct(left.alias("around"), (F.col("s.start") - F.length(left)).alias("from_at")), F.struct(right.alias("around"), F.col("s.end").alias("from_at")))
-    return one.select("doc_id", "text_key", entity.alias("entity"), F.xxhash64(left, right).alias("place"), F.explode(sides).alias("side")).select("doc_id", "text_key", "entity", "place", "side.*")
+    return one.select("text_key", entity.alias("entity"), F.xxhash64(left, right).alias("place"), F.concat_ws(" ", left, right).alias("around"))
+
+
+def _met(found: DataFrame, near: DataFrame, support: int) -> DataFrame:
+    """``text_key, entity, place, term`` for all words of the texts that hold an identifier found in ``support`` places.
+
+    Each text counts as one of the identifier's places, and texts that share it as the same one.
+    """
+    often = near.groupBy("entity").agg(F.countDistinct("place").alias("places")).where(F.col("places") >= support)
+    held = near.groupBy("text_key", "entity").agg(F.min("place").alias("place")).join(often.select("entity"), "entity")
+    return held.join(found, "text_key").select("text_key", "entity", "place", F.explode(_words(F.col("text"))).alias("term"))
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """``text_key, term, start, end, value`` of every word; places add up over rows, so that long texts take linear time."""
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    split = texts.select("text_key", words.alias("value"), F.slice(F.split("text", WORD, -1), 1, F.size(words)).alias("gap"))
+    each = split.select("text_key", F.posexplode(F.arrays_zip("value", "gap")).alias("at", "w")).select("text_key", "at", "w.*")
+    end = F.sum(F.length("gap") + F.length("value")).over(Window.partitionBy("text_key").orderBy("at")).cast("int")
+    return each.withColumn("end", end).select("text_key", F.lower("value").alias("term"), (F.col("end") - F.length("value")).alias("start"), "end", "value")
 
 
-def disclosing_terms(texts: DataFrame, near: DataFrame, support: int = SUPPORT, generalise_at: float = GENERALISE_AT) -> DataFrame:
-    """``entity, term, disclosed`` of the terms that disclose at least ``generalise_at`` of a nearby identifier.
+def disclosing_terms(texts: DataFrame, near: DataFrame, met: DataFrame, support: int = SUPPORT, generalise_at: float = GENERALISE_AT) -> DataFrame:
+    """``entity, term, disclosed`` of the terms that disclose at least ``generalise_at`` of an identifier.
 
-    Identifiers and terms are counted by different surroundings, so that copies of a text prove nothing.
+    They meet beside the identifier or anywhere in its texts, whichever is more often. Both are
+    counted by different surroundings, so that copies of a text prove nothing.
     """
-    together = near.groupBy("entity", "term").agg(F.countDistinct("place").alias("both")).where(F.col("both") >= support)
+    beside = near.select("entity", "place", F.explode(_words(F.col("around"))).alias("term"), F.lit(True).alias("beside"))
+    pairs = beside.unionByName(met.select("entity", "place", "term", F.lit(False).alias("beside"))).distinct()
+    together = pairs.groupBy("entity", "term").agg(F.greatest(F.count_if("beside"), F.count_if(~F.col("beside"))).alias("both")).where(F.col("both") >= support)
     entities = near.groupBy("entity").agg(F.countDistinct("place").alias("places"))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    words = texts.select(F.explode(_words(F.col("text"))).alias("term"))
     held = words.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     total = texts.agg(F.count(F.lit(1)).alias("total"))
     counted = together.join(entities, "entity").join(held, "term").crossJoin(F.broadcast(total))  # one row
@@ -116,7 +142,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: ``doc_id, text_key, spans, terms``.
 
     ``spans`` are the identifiers (``kind, start, end, value``; places in code
-    points, end exclusive) and ``terms`` the disclosing terms near them
+    points, end exclusive) and ``terms`` the terms of the text that disclose them
     (``start, end, value, disclosed``). ``text_key`` is a hash of the text.
     Null and empty texts have neither. Rows repeating an id and a text give
     equal rows; an empty table gives none.
@@ -125,18 +151,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     found = rows.select("doc_id", "text_key", "text", identifiers(F.col("text")).alias("spans"))
     holders = stored(found.select("doc_id", "text_key", F.when(F.size("spans") > 0, F.col("text")).alias("text"), "spans"), "identifiers")
-    near = _surroundings(holders.where(F.size("spans") > 0))
-    words = F.explode(located(F.col("around"), WORD)).alias("w")
-    near = near.select("doc_id", "text_key", "entity", "place", "from_at", words)
-    near = stored(near.select("doc_id", "text_key", "entity", "place", F.lower("w.value").alias("term"), (F.col("from_at") + F.col("w.start")).alias("start"), (F.col("from_at") + F.col("w.end")).alias("end"), F.col("w.value").alias("value")), "surroundings")
-    telling = near.join(disclosing_terms(rows, near, support), ["entity", "term"])
-    term = F.struct("start", "end", "value", "disclosed")
-    terms = telling.groupBy("doc_id", "text_key", "start", "end", "value").agg(F.max("disclosed").alias("disclosed"))
-    terms = terms.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(term)).alias("terms"))
+    near = stored(_surroundings(holders.where(F.size("spans") > 0)), "surroundings")
+    once = holders.where(F.size("spans") > 0).select("text_key", "text").dropDuplicates(["text_key"])
+    met = stored(_met(once, near, support), "words-met")
+    telling = met.join(disclosing_terms(rows, near, met, support), ["entity", "term"])
+    telling = stored(telling.groupBy("text_key", "term").agg(F.max("disclosed").alias("disclosed")), "disclosing-terms")
+    placed = _places(once.join(telling.select("text_key").distinct(), "text_key")).join(telling, ["text_key", "term"])
+    terms = stored(placed.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "value", "disclosed"))).alias("terms")), "terms")
     # A term that lies inside another identifier is covered by it.
     outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     none = F.array().cast("array<struct<start:int,end:int,value:string,disclosed:double>>")
-    return holders.select("doc_id", "text_key", "spans").join(terms, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "spans", F.coalesce(outside, none).alias("terms"))
+    return holders.select("doc_id", "text_key", "spans").join(terms, "text_key", "left").select("doc_id", "text_key", "spans", F.coalesce(outside, none).alias("terms"))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: int = SUPPORT, remove_at: float = REMOVE_AT) -> DataFrame:
