@@ -42,11 +42,11 @@ class ByteNetwork:
     output: np.ndarray
     output_bias: np.ndarray
 
-    def responses(self, windows: np.ndarray, stride: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    def responses(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Strongest response of each filter in each window, and its place. Windows have ``max(WIDTHS) - 1`` bytes more than WINDOW."""
-        total = self.tables[0][windows[:, :WINDOW:stride]]
+        total = self.tables[0][windows[:, :WINDOW]]
         for k in range(1, len(self.tables)):
-            total += self.tables[k][windows[:, k : k + WINDOW : stride]]
+            total += self.tables[k][windows[:, k : k + WINDOW]]
         return total.max(axis=1), total
 
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
@@ -138,8 +138,7 @@ def _predict(net: ByteNetwork):
                 windows, owner, size = windows_of(batch.column("__text").cast(pa.large_binary()).take(pa.array(rows)).to_pylist())
                 chance = np.zeros((len(rows), len(net.languages)))
                 for at in range(0, len(owner), _BLOCK):
-                    # Every second place: filters still see each byte.
-                    p = net.probabilities(net.responses(windows[at : at + _BLOCK], stride=2)[0])
+                    p = net.probabilities(net.responses(windows[at : at + _BLOCK])[0])
                     np.add.at(chance, owner[at : at + _BLOCK], p * size[at : at + _BLOCK, None])
                 chance /= np.maximum(chance.sum(axis=1, keepdims=True), 1e-12)
                 best = chance.argmax(axis=1)
