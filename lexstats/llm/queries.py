@@ -8,12 +8,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexstats.llm import exact_dedup, language_id, language_model, near_dedup, neighbours, packing, privacy, segmentation, token_files
+from lexstats.llm import exact_dedup, filter_audit, language_id, language_model, near_dedup, neighbours, packing, privacy, repeated_passages, segmentation, source_divergence, token_files
 from lexstats.session import new_work_dir
 
 
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    return _table(spark, tables_dir, "documents")
 
 
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,10 +74,25 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
-    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
-    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
 def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best segmentation of every document into SentencePiece pieces, checked by decoding."""
     return segmentation.segment_documents(_documents(spark, tables_dir))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in every order they could run in."""
+    return filter_audit.audit_filters(_documents(spark, tables_dir), _table(spark, tables_dir, "labels"))
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that an earlier one has, as a checksum."""
+    kept = repeated_passages.remove_repeated_passages(_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return source_divergence.source_divergence(_documents(spark, tables_dir))
