@@ -23,7 +23,7 @@ from lexstats.llm.scratch import stored
 #: The filters, in the order of their bits: too short, repetitive, shouting, holding markup characters, copied.
 FILTERS = "ABCDE"
 COPIED = 1 << FILTERS.index("E")
-WORD = r"[^\x20\x09-\x0D]+"
+BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 MARKUP = r"[#$%&*|]"
 #: What is counted for each set of failed filters.
 WEIGHTS = ["docs", "good", "toxic"]
@@ -40,7 +40,7 @@ def failed_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     passes the last filter; a row that repeats an id with its text is a copy too.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("part"), F.coalesce("text", F.lit("")).alias("text"))
-    split = rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    split = rows.withColumn("words", F.array_remove(F.split("text", BETWEEN_WORDS), ""))
     n, distinct = F.size("words"), F.size(F.array_distinct("words"))
     capitals = F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))
     conditions = [n < 50, 100 * distinct < 65 * n, 100 * capitals.cast("long") > 5 * F.length("text"), F.col("text").rlike(MARKUP)]

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from lexstats.llm.scratch import stored
 from lexstats.session import new_work_dir
 
-#: A run of letters: A-Z, a-z and everything outside ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What parts terms; they are runs of A-Z, a-z and everything outside ASCII.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 MIN_DOCS = 30
 #: The largest number of terms that the vectorizer can be asked for.
@@ -39,7 +39,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     """``lang, source, tokens``: the terms behind their language and, in every row, one empty token."""
     lang, source, text = (F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text"))
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    terms = F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))
+    terms = F.array_remove(F.split(lowered, BETWEEN_TERMS), "")
     spoken = F.transform(terms, lambda t: F.concat("lang", F.lit("\0"), t))
     return docs.select(lang, source, text).select("lang", "source", F.concat(F.array(F.lit("")), spoken).alias("tokens"))
 
