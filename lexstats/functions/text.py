@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 # Punctuation that becomes one space: a double hyphen, or one of . , " _ ; : ?
 PUNCTUATION_PATTERN = r'--|[.,"_;:?]'
-# A token is a maximal run of characters other than space, tab, LF, CR, form feed.
-TOKEN_PATTERN = r"[^ \t\n\r\f]+"
+# What parts tokens: space, tab, LF, CR, form feed.
+DELIMITER_PATTERN = r"[ \t\n\r\f]+"
 # Line breaks that end a paragraph: CRLF, a lone CR or a lone LF.
 LINE_BREAK_PATTERN = r"\r\n|\r|\n"
 
@@ -45,8 +45,12 @@ def standardize(text: Column | str) -> Column:
 
 
 def tokens(clean: Column | str) -> Column:
-    """Words of an already standardized text, in order, as ``ARRAY<STRING>``."""
-    return F.regexp_extract_all(_col(clean), F.lit(TOKEN_PATTERN), 0)
+    """Words of an already standardized text, in order, as ``ARRAY<STRING>``.
+
+    Splitting takes time in proportion to the text; extracting every match
+    would copy the whole text once for each word.
+    """
+    return F.array_remove(F.split(_col(clean), DELIMITER_PATTERN), "")
 
 
 def words(text: Column | str) -> Column:
