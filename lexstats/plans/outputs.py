@@ -122,10 +122,13 @@ def upsert_running_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def incremental_word_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word statistics built from the lines in order of load time, then read."""
-    inc = IncrementalStatistics(spark, new_work_dir(spark, "incremental") + "/table")
-    inc.run(table(spark, tables_dir, "corpus_lines").select("line_id", "loaded_at", "text"))
-    return inc.read()
+    """Word statistics built from the lines quarter by quarter of load time, with a stop after the first."""
+    lines = table(spark, tables_dir, "corpus_lines").select("line_id", "loaded_at", "text")
+    root = new_work_dir(spark, "incremental") + "/table"
+    IncrementalStatistics(spark, root, step=timedelta(days=91)).run(lines, max_batches=1)
+    resumed = IncrementalStatistics(spark, root, step=timedelta(days=91))
+    resumed.run(lines)
+    return resumed.read()
 
 
 def corrected_word_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

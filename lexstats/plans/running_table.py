@@ -2,16 +2,18 @@
 
 The table lives in one folder::
 
-    <root>/_v<n>-<id>/    Parquet snapshot n (word, counts, mean, variance)
-    <root>/_log/           one JSON record per committed batch
-
-Applying a batch of moments writes snapshot n+1 = snapshot n with the
-batch's counts added per word (new words inserted, others kept, mean and
-variance recomputed) into a fresh folder, then appends the batch's record,
-naming that folder, to the log. A snapshot counts only once its log record
-exists, so a run stopped between the two steps leaves the table at n and the
-retry writes another folder; nothing is ever deleted. A batch id already in
-the log is skipped, which makes re-applying a batch a no-op.
+    <root>/_run-<id>/     Parquet run: word and counts, each word once
+    <root>/_log/           one JSON record per commit, listing the runs that make up the table
+
+Applying a batch of moments writes the batch's own counts as a new run and
+appends a record that lists it with the runs before. The table is the sum of
+its runs. A run's level grows with its size: when ``FANOUT`` runs share a level
+they are merged into one and a further record replaces them. A small batch
+thus never rewrites a large table, every count is rewritten a few times only
+(the logarithm of the table's size), and a reader opens few runs. Runs count
+only once a log record lists them, so a writer stopped at any point leaves the
+table as it was; nothing is ever deleted. A batch id already in the log is
+skipped, which makes re-applying a batch a no-op.
 
 ``IncrementalStatistics`` drives such a table from a line table that
 grows by load time. A batch's record names the last ``loaded_at`` that was
@@ -25,54 +27,64 @@ One writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexstats.operators import moments as M
 from lexstats.operators import words as W
 from lexstats.sources.stats_files import STATISTICS_SCHEMA
 
-LOG_SCHEMA = "version BIGINT, folder STRING, batch_id STRING, upper_micros BIGINT, edge STRING, committed_at TIMESTAMP"
+RUN_SCHEMA = T.StructType(STATISTICS_SCHEMA.fields[:4])
+LOG_SCHEMA = "version BIGINT, runs ARRAY<STRUCT<folder: STRING, level: INT>>, batch_id STRING, upper_micros BIGINT, edge STRING, committed_at TIMESTAMP"
+#: So many runs of one level become one run of a higher level.
+FANOUT = 4
+
+
+def _level(rows: int) -> int:
+    """Logarithm of a run's size."""
+    level = 0
+    while rows >= FANOUT:
+        rows, level = rows // FANOUT, level + 1
+    return level
 
 
 class StatisticsTable:
-    """Versioned word statistics table with an idempotent batch log."""
+    """Word statistics as a sum of runs, with an idempotent batch log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
-        self._state: tuple[int, str | None, int | None] | None = None
+        self._state: tuple[int, list[tuple[str, int]], int | None] | None = None
 
     def log(self) -> DataFrame:
-        """Committed batches: ``version, folder, batch_id, upper_micros, edge, committed_at``."""
+        """Commits: ``version, runs, batch_id, upper_micros, edge, committed_at``; merges have no ``batch_id``."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _latest(self) -> tuple[int, str | None, int | None]:
+    def _latest(self) -> tuple[int, list[tuple[str, int]], int | None]:
         # The table has one writer, so the state read once stays valid until
-        # this object commits the next batch.
+        # this object makes the next commit.
         if self._state is None:
-            self._state = self._read_latest()
+            row = self.log().agg(F.max("version").alias("v"), F.max_by("runs", "version").alias("r"), F.max("upper_micros").alias("u")).first()
+            self._state = row["v"] or 0, [(r["folder"], r["level"]) for r in row["r"] or []], row["u"]
         return self._state
 
-    def _read_latest(self) -> tuple[int, str | None, int | None]:
-        row = self.log().agg(
-            F.max("version").alias("v"),
-            F.max_by("folder", "version").alias("f"),
-            F.max("upper_micros").alias("u"),
-        ).first()
-        return (int(row["v"]) if row["v"] is not None else 0), row["f"], row["u"]
-
     def version(self) -> int:
-        """Number of the current snapshot (0 when nothing was committed)."""
+        """Number of commits (0 for a new table)."""
         return self._latest()[0]
 
+    def runs(self) -> list[tuple[str, int]]:
+        """Folder and level of the runs that make up the table."""
+        return self._latest()[1]
+
     def last_upper(self) -> int | None:
         """Last load time (microseconds since the epoch) that incremental batches have read."""
         return self._latest()[2]
@@ -86,12 +98,26 @@ class StatisticsTable:
 
     def read(self) -> DataFrame:
         """The current statistics."""
-        return self._read(self._latest()[1])
-
-    def _read(self, folder: str | None) -> DataFrame:
-        if folder is None:
-            return self.spark.createDataFrame([], STATISTICS_SCHEMA)
-        return self.spark.read.schema(STATISTICS_SCHEMA).parquet(f"{self.root}/{folder}")
+        summed = M.sum_moments(self._read([folder for folder, _ in self.runs()])).where(F.col("para_count") > 0)
+        return M.with_mean_variance(summed).select(*STATISTICS_SCHEMA.fieldNames())
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], RUN_SCHEMA)
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*[f"{self.root}/{f}" for f in folders])
+
+    def _write_run(self, moments: DataFrame) -> tuple[str, int]:
+        folder = f"_run-{uuid.uuid4().hex}"
+        summed = M.sum_moments(moments.select("word", *M.MOMENT_COLUMNS))
+        # A word whose counts have all been taken back leaves no trace.
+        summed.where(" or ".join(f"{c} <> 0" for c in M.MOMENT_COLUMNS)).write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        return folder, _level(self._read([folder]).count())
+
+    def _commit(self, runs: list[tuple[str, int]], batch_id: str | None = None, upper: int | None = None, edge: str | None = None) -> None:
+        version, _, last = self._latest()
+        record = [(version + 1, runs, batch_id, upper, edge, datetime.now(timezone.utc))]
+        self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        self._state = version + 1, runs, max((u for u in (last, upper) if u is not None), default=None)
 
     def apply(self, moments: DataFrame, batch_id: str, upper: int | None = None, edge: str | None = None) -> bool:
         """Fold a batch of ``word, para_count, total_count, sum_squares`` into the table.
@@ -101,24 +127,29 @@ class StatisticsTable:
         """
         if self.has_batch(batch_id):
             return False
-        v, folder, _ = self._latest()
-        current = self._read(folder).select("word", *M.MOMENT_COLUMNS)
-        summed = M.sum_moments(current.unionByName(moments.select("word", *M.MOMENT_COLUMNS)))
-        merged = M.with_mean_variance(summed.where(F.col("para_count") > 0))
-        new_folder = f"_v{v + 1}-{uuid.uuid4().hex}"
-        merged.select(*STATISTICS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(f"{self.root}/{new_folder}")
-        record = [(v + 1, new_folder, batch_id, upper, edge, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        last = self._latest()[2]
-        self._state = (v + 1, new_folder, upper if last is None or (upper is not None and upper > last) else last)
+        self._commit([*self.runs(), self._write_run(moments)], batch_id, upper, edge)
+        self.merge_full_levels()
         return True
 
+    def merge_full_levels(self) -> None:
+        """Merge the runs of every level that has ``FANOUT`` of them, lowest level first."""
+        while full := [level for level, n in Counter(level for _, level in self.runs()).items() if n >= FANOUT]:
+            merged = [folder for folder, level in self.runs() if level == min(full)]
+            folder, level = self._write_run(self._read(merged))
+            others = [run for run in self.runs() if run[0] not in merged]
+            self._commit([*others, (folder, level)])
+
 
 def corpus_moments(rows: DataFrame, text: str = "text") -> DataFrame:
     """Word moments of stored texts (each text split into its paragraphs)."""
     return M.word_moments(W.paragraphs(W.spread_input(rows.select(text)), text, position=None), text)
 
 
+def _instant(micros: int) -> Column:
+    """A load time as a timestamp, so that comparing with it reaches the file scan."""
+    return F.timestamp_micros(F.lit(micros))
+
+
 class IncrementalStatistics:
     """Word statistics of a line table, brought up to date by load time."""
 
@@ -136,19 +167,19 @@ class IncrementalStatistics:
         resumes where this one stopped). A line must not arrive with a load
         time before one already read.
         """
-        ts, applied = F.unix_micros(F.col(loaded_at)), 0
+        ts, applied = F.col(loaded_at), 0
         while max_batches is None or applied < max_batches:
             pending = self._pending(lines, ts, line_id)
-            bounds = pending.agg(F.min(ts).alias("first"), F.max(ts).alias("last")).first()
+            bounds = pending.agg(F.unix_micros(F.min(ts)).alias("first"), F.unix_micros(F.max(ts)).alias("last")).first()
             if bounds["first"] is None:
                 break
             last = bounds["last"]
             if self.step is not None:
                 end = bounds["first"] + int(self.step / timedelta(microseconds=1))
-                last = pending.where(ts < F.lit(end)).agg(F.max(ts)).first()[0]
+                last = pending.where(ts < _instant(end)).agg(F.unix_micros(F.max(ts))).first()[0]
             edge = f"_edge-{uuid.uuid4().hex}"
-            lines.where(ts == F.lit(last)).select(line_id).write.parquet(f"{self.table.root}/{edge}")
-            batch = pending.where(ts <= F.lit(last))
+            lines.where(ts == _instant(last)).select(line_id).write.parquet(f"{self.table.root}/{edge}")
+            batch = pending.where(ts <= _instant(last))
             self.table.apply(self._changes(lines, batch, ts, line_id), f"{edge}<={last}", upper=last, edge=edge)
             applied += 1
         return applied
@@ -160,19 +191,19 @@ class IncrementalStatistics:
     def _at_edge(self, lines: DataFrame, ts: Column, line_id: str, how: str) -> DataFrame:
         """Lines of the last instant read: those counted already (``left_semi``) or not yet (``left_anti``)."""
         known = self.spark.read.parquet(f"{self.table.root}/{self.table.edge()}").select(F.col(line_id).alias("__counted"))
-        return lines.where(ts == F.lit(self.table.last_upper())).join(known, F.col(line_id) == F.col("__counted"), how)
+        return lines.where(ts == _instant(self.table.last_upper())).join(known, F.col(line_id) == F.col("__counted"), how)
 
     def _pending(self, lines: DataFrame, ts: Column, line_id: str) -> DataFrame:
         done = self.table.last_upper()
         if done is None:
             return lines
-        return lines.where(ts > F.lit(done)).unionByName(self._at_edge(lines, ts, line_id, "left_anti"))
+        return lines.where(ts > _instant(done)).unionByName(self._at_edge(lines, ts, line_id, "left_anti"))
 
     def _counted(self, lines: DataFrame, ts: Column, line_id: str) -> DataFrame:
         done = self.table.last_upper()
         if done is None:
             return lines.where(F.lit(False))
-        return lines.where(ts < F.lit(done)).unionByName(self._at_edge(lines, ts, line_id, "left_semi"))
+        return lines.where(ts < _instant(done)).unionByName(self._at_edge(lines, ts, line_id, "left_semi"))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from lexstats.operators import moments as M
 from lexstats.plans import corpus as Q
-from lexstats.plans.running_table import CorrectedStatistics, IncrementalStatistics, StatisticsTable
+from lexstats.plans.running_table import FANOUT, CorrectedStatistics, IncrementalStatistics, StatisticsTable
 from lexstats.plans.tables import table
 from tests.helpers import as_dict, texts
 
@@ -22,6 +24,31 @@ def test_batches_apply_once(spark, scratch):
     assert t.version() == 2
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, scratch):
+    large = texts(spark, [" ".join(f"w{i}" for i in range(2000))])
+    t = StatisticsTable(spark, f"{scratch}/levels")
+    t.apply(M.word_moments(large), "large")
+    first = t.runs()[0]
+    batches = [f"w{i} w{i} new{i % 7}" for i in range(30)]
+    for i, text in enumerate(batches):
+        t.apply(M.word_moments(texts(spark, [text])), f"b{i}")
+        assert t.runs()[0] == first
+        # Few runs to read, however many batches came.
+        assert len(t.runs()) <= 1 + (FANOUT - 1) * 4
+        files = spark.read.schema("word string").parquet(f"{scratch}/levels/{t.runs()[-1][0]}")
+        assert files.count() <= 3 * (i + 1)
+    whole = as_dict(M.word_statistics(large.union(texts(spark, batches))))
+    assert as_dict(t.read()) == whole == as_dict(StatisticsTable(spark, f"{scratch}/levels").read())
+
+
+def test_load_time_bounds_reach_the_scan(spark, tables_small, scratch, capsys):
+    lines = table(spark, tables_small, "corpus_lines").select("line_id", "loaded_at", "text")
+    inc = IncrementalStatistics(spark, f"{scratch}/pushed", step=timedelta(days=60))
+    inc.run(lines, max_batches=1)
+    inc._pending(lines, F.col("loaded_at"), "line_id").explain("formatted")
+    assert "GreaterThan(loaded_at," in capsys.readouterr().out
+
+
 def test_incremental_run_survives_stops(spark, tables_small, scratch):
     lines = table(spark, tables_small, "corpus_lines").select("line_id", "loaded_at", "text")
     inc = IncrementalStatistics(spark, f"{scratch}/inc", step=timedelta(days=60))
