@@ -18,6 +18,8 @@ Everything here is a built-in Spark expression evaluated in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,12 +85,12 @@ def _regex_literal(s: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in s)
 
 
-def sorted_run_starts(sorted_words: Column | str) -> Column:
-    """0-based positions where a new run of equal words begins in a sorted array."""
+def sorted_run_starts(sorted_words: Column | str, key: Callable[[Column], Column] = lambda e: e) -> Column:
+    """0-based positions where a new run of equal words begins in a sorted array; ``key`` gives an element's word."""
     s = _col(sorted_words)
     starts = F.filter(
         F.sequence(F.lit(0), F.size(s) - 1),
-        lambda i: (i == 0) | (F.get(s, i) != F.get(s, i - 1)),
+        lambda i: (i == 0) | (key(F.get(s, i)) != key(F.get(s, i - 1))),
     )
     return F.when(F.size(s) == 0, F.array().cast("array<int>")).otherwise(starts)
 
