@@ -51,13 +51,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     verify_chunk_ids(rows, seed)
     recipe = F.transform(chunks(F.col("text")), lambda c: chunk_id(c, seed))
     recipes = stored(rows.select("doc_id", recipe.alias("recipe"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")), "recipes")
+    # Cutting replaces invalid UTF-8; the checksum of the bytes keeps texts apart that differ in nothing else.
+    same = ["recipe", "text_sha256"]
     # Stored, so that the join below can split a group that holds a large share of all rows.
     groups = stored(
-        recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"),
+        recipes.groupBy(*same).agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"),
         "copy-groups",
     )
     keep = F.coalesce("keep_id", "doc_id")
-    return recipes.join(groups, "recipe", "left").select(
+    return recipes.join(groups, same, "left").select(
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
