@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -157,7 +158,7 @@ def identify(docs: DataFrame, net: ByteNetwork | None, keep: list[Column], text_
     text when there is no network. Repeated rows get equal answers.
     """
     chosen = docs.select(*keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields) + ", lang_pred string, score double"
+    schema = T.StructType([*chosen.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     if net is None:
         return chosen.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     text = F.coalesce(F.col(text_col), F.lit(""))

@@ -184,4 +184,4 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", su
     step = lambda acc, c: F.when(c["start"] >= acc["at"], F.struct(c["end"].alias("at"), F.concat(acc["out"], F.array(F.substring(text, acc["at"] + 1, c["start"] - acc["at"]), c["label"])).alias("out")).cast(state)).otherwise(F.struct(F.greatest(acc["at"], c["end"]).alias("at"), acc["out"].alias("out")).cast(state))
     clean = F.aggregate("__cuts", F.struct(F.lit(0), F.array()).cast(state), step, lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
     joined = docs.withColumn("__text_key", F.xxhash64(F.coalesce(text, F.lit("")))).join(found, (F.col(id_col) == F.col("__id")) & (F.col("__text_key") == F.col("__key")), "left")
-    return joined.withColumn(text_col, F.when(F.col("__cuts").isNull(), text).otherwise(clean)).select(*docs.columns)
+    return joined.withColumn(text_col, F.when(F.col("__cuts").isNull(), text).otherwise(clean)).drop("__text_key", *found.columns)
