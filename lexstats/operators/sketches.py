@@ -1,15 +1,12 @@
-"""Approximate counting: vocabulary size and per-word paragraph counts.
+"""Approximate counting: vocabulary size and frequent words.
 
 * Distinct words use Spark's HyperLogLog sketch aggregate
   (``hll_sketch_agg``). Each task builds a fixed-size sketch of the words it
   sees and only sketches are shuffled, so the cost does not depend on the
   vocabulary. Sketches are binary values that can be stored and unioned later.
-* Paragraph counts use a count-min sketch kept as a plain table
-  ``(row, bucket, count)``: every (paragraph, word) pair adds one to one
-  bucket in each of ``depth`` rows, chosen by a seeded 64-bit hash of the
-  word. An estimate is the minimum of the word's buckets, so it never falls
-  below the true count. Sketches of disjoint slices of a corpus merge by
-  adding counts bucket by bucket, giving exactly the sketch of the whole.
+* Frequent words use Spark's summary of frequent items
+  (``approx_top_k_accumulate``): a fixed number of words with counts, which
+  merges across tasks and runs without ever grouping all words.
 """
 
 from __future__ import annotations
@@ -19,11 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default count-min shape: 2^21 buckets in each of 5 rows. The expected
-# overcount per row is (pairs / width); the minimum over 5 rows keeps nearly
-# every estimate within a few counts of the truth at any corpus size.
-DEFAULT_CMS_WIDTH = 1 << 21
-DEFAULT_CMS_DEPTH = 5
+# Values held by a summary of frequent items, the most that Spark allows.
+TRACKED_ITEMS = 1_000_000
 # lg of the HyperLogLog register count: 2^16 registers, about 0.4% error.
 DEFAULT_HLL_LG_K = 16
 
@@ -65,52 +59,23 @@ def union_distinct_sketches(sketches: DataFrame, by: Sequence[str] | None = None
     return _estimated(_merged(_merged(spread, [*keys, _MERGE]), keys), keys)
 
 
-def _bucket(item: str, row: str, width: int):
-    return F.pmod(F.xxhash64(F.col(row), F.col(item)), F.lit(width)).cast("int")
+def frequent_sketches(df: DataFrame, item: str = "word") -> DataFrame:
+    """Mergeable summaries (column ``sketch``) of the most frequent ``item`` values, of a size that never grows.
 
+    A summary holds at most ``TRACKED_ITEMS`` values with their counts; when it
+    is full, small counts make room. Each bucket of tasks gives one summary.
+    """
+    spread = df.select(item, (F.spark_partition_id() % MERGE_BUCKETS).alias(_MERGE))
+    return spread.groupBy(_MERGE).agg(F.expr(f"approx_top_k_accumulate({item}, {TRACKED_ITEMS})").alias("sketch")).select("sketch")
 
-def count_min_table(
-    df: DataFrame,
-    item: str = "word",
-    weight: str | None = None,
-    width: int = DEFAULT_CMS_WIDTH,
-    depth: int = DEFAULT_CMS_DEPTH,
-) -> DataFrame:
-    """Count-min sketch of ``item`` as a table ``(row INT, bucket INT, count BIGINT)``.
 
-    Each input row adds ``weight`` (1 when None) to bucket ``hash_r(item)`` of
-    every row ``r``. Only non-empty buckets are stored.
-    """
-    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
-    rows = F.sequence(F.lit(0), F.lit(depth - 1))
-    hashed = df.select(F.col(item), w.alias("w"), F.explode(rows).alias("row"))
-    hashed = hashed.select("row", _bucket(item, "row", width).alias("bucket"), "w")
-    return hashed.groupBy("row", "bucket").agg(F.sum("w").alias("count"))
-
-
-def merge_count_min_tables(*tables: DataFrame) -> DataFrame:
-    """Add count-min tables of the same shape bucket by bucket."""
-    u = tables[0].select("row", "bucket", "count")
-    for t in tables[1:]:
-        u = u.unionByName(t.select("row", "bucket", "count"))
-    return u.groupBy("row", "bucket").agg(F.sum("count").alias("count"))
-
-
-def count_min_estimates(
-    sketch: DataFrame,
-    items: DataFrame,
-    item: str = "word",
-    width: int = DEFAULT_CMS_WIDTH,
-    depth: int = DEFAULT_CMS_DEPTH,
-    out: str = "estimate",
-    distinct_items: bool = False,
-) -> DataFrame:
-    """Estimated count of every distinct ``item`` of ``items`` from a count-min table.
-
-    ``distinct_items`` says that ``items`` holds each item once already.
+def frequent_items(sketches: DataFrame, item: str = "word") -> DataFrame:
+    """``item, estimate`` of the values that the united summaries still hold.
+
+    An estimate is never below the true count, and above it by at most 1.7
+    millionths of the number of rows summarised. A value that was dropped has
+    fewer rows than that.
     """
-    keys = items.select(item) if distinct_items else items.select(item).distinct()
-    probes = keys.select(item, F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
-    probes = probes.select(item, "row", _bucket(item, "row", width).alias("bucket"))
-    hits = probes.join(sketch, on=["row", "bucket"], how="left")
-    return hits.groupBy(item).agg(F.min(F.coalesce(F.col("count"), F.lit(0))).cast("bigint").alias(out))
+    united = sketches.where(F.col("sketch").isNotNull()).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"))
+    held = united.select(F.expr(f"inline(approx_top_k_estimate(sketch, {TRACKED_ITEMS}))").alias(item, "estimate"))
+    return held

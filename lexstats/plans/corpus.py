@@ -203,21 +203,16 @@ def approx_vocabulary_by_corpus(spark: SparkSession, tables_dir: str) -> DataFra
 def frequent_words_approx(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
     """``word, est_para_count`` for the words found in at least ``share`` of all paragraphs.
 
-    Paragraph counts per word and the paragraph total come from one
-    aggregation, the total as its marker group (the only group whose
-    smallest tf is 0). The total is applied as a scalar subquery over the
-    same aggregation; both select their group with a filter on an aggregate,
-    which keeps the two plans identical below it so the shuffle is computed
-    once. The counts reported are exact, which lies within any error
-    allowance.
+    The counts come from summaries of fixed size, so the vocabulary is never
+    grouped as a whole. Every such word is reported; words in at least three
+    quarters of ``share`` may be. Estimates are never too low.
     """
     tf = W.marked_term_frequencies(_paragraphs(spark, tables_dir, position=None))
-    counted = tf.groupBy("word").agg(F.count(F.lit(1)).alias("para_count"), F.min("tf").alias("min_tf"))
-    total = counted.where(F.col("min_tf") == 0).select("para_count").scalar()
-    words = counted.where(F.col("min_tf") > 0)
-    return words.where(F.col("para_count") >= F.lit(share) * total).select(
-        "word", F.col("para_count").alias("est_para_count")
-    )
+    # The row without a word, one for each paragraph, counts as the empty word.
+    items = S.frequent_items(S.frequent_sketches(tf.select(F.coalesce("word", F.lit("")).alias("word"))))
+    total = F.max(F.when(F.col("word") == "", F.col("estimate"))).over(Window.partitionBy())
+    reported = items.withColumn("total", total).where((F.col("word") != "") & (F.col("estimate") >= F.lit(0.75 * share) * F.col("total")))
+    return reported.select("word", F.col("estimate").alias("est_para_count"))
 
 
 def approx_word_para_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_frequent_words_bounds(spark, tables_medium):
         assert exact[w] - 0.0005 * p <= e <= exact[w] + 0.0005 * p
 
 
-def test_count_min_never_underestimates(spark, tables_medium):
+def test_para_counts_never_underestimate(spark, tables_medium):
     p = Q.read_paragraphs(spark, tables_medium).count()
     exact = {r.word: r.para_count for r in Q.word_moments(spark, tables_medium).collect()}
     got = {r.word: r.est_para_count for r in Q.approx_word_para_counts(spark, tables_medium).collect()}
@@ -45,15 +45,16 @@ def test_count_min_never_underestimates(spark, tables_medium):
     assert close >= 0.99 * len(exact)
 
 
-def test_count_min_tables_of_slices_merge_exactly(spark):
-    # A narrow sketch forces collisions, so the merge is tested on real sums.
-    df = spark.createDataFrame([(i % 3, f"w{i % 50}") for i in range(2000)], "slice int, word string")
-    whole = S.count_min_table(df, "word", width=64, depth=3)
-    parts = [S.count_min_table(df.where(F.col("slice") == s), "word", width=64, depth=3) for s in range(3)]
-    merged = S.merge_count_min_tables(*parts)
-    assert whole.exceptAll(merged).count() == 0 and merged.exceptAll(whole).count() == 0
-    est = {r.word: r.estimate for r in S.count_min_estimates(merged, df, "word", width=64, depth=3).collect()}
-    assert all(v >= 40 for v in est.values())
+def test_frequent_items_of_separate_runs_unite(spark, monkeypatch):
+    # A small summary has to drop rare items.
+    monkeypatch.setattr(S, "TRACKED_ITEMS", 100)
+    runs = [spark.createDataFrame([(f"w{i % 7}" if i % 2 else f"rare{run}-{i}",) for i in range(4000)], "word string") for run in range(3)]
+    united = S.frequent_sketches(runs[0]).union(S.frequent_sketches(runs[1])).union(S.frequent_sketches(runs[2]))
+    got = {r.word: r.estimate for r in S.frequent_items(united).collect()}
+    assert len(got) <= 200
+    for i in range(7):
+        true = 3 * sum(1 for k in range(1, 4000, 2) if k % 7 == i)
+        assert true <= got[f"w{i}"] <= true + 0.03 * 12000
 
 
 def test_distinct_sketches_union(spark):
