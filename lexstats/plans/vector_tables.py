@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexstats.functions.vectors import format_vector, vector_element, vector_length
+from lexstats.operators.axes import principal_axes
 from lexstats.operators.vectors import first_equal_ids, ragged_groups, vector_sums
 from lexstats.plans.tables import table
 
@@ -78,3 +79,8 @@ def long_vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def double_vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``vec_id, first_equal_id`` under IEEE comparison of the weight vectors."""
     return first_equal_ids(table(spark, tables_dir, WEIGHTS), "vec_id", "vec", kind="double")
+
+
+def vector_principal_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``group_key, axis, variance, share, direction``: the three main directions of each group's weight vectors."""
+    return principal_axes(table(spark, tables_dir, WEIGHTS), "group_key")
