@@ -24,6 +24,10 @@ from lexstats.functions.stats import stats_line
 from lexstats.operators.validation import valid_stat_lines
 from lexstats.sources.text_files import listed_lines
 
+_MARK = "\ufeff"
+# The lower bits of Spark's increasing ids count the rows of a task, which writes one file.
+_ROW_IN_FILE = (1 << 33) - 1
+
 STATISTICS_SCHEMA = T.StructType(
     [
         T.StructField("word", T.StringType()),
@@ -65,7 +69,10 @@ def write_stats_text(stats: DataFrame, path: str, files: int | None = None, sort
         lines = lines.repartition(files, "word")
     if sort_within:
         lines = lines.sortWithinPartitions("word")
-    lines.select("line").write.mode("errorifexists").text(path)
+    # Readers drop one byte-order mark from the start of a file, so a first word that begins with one gets another.
+    first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_FILE) == 0
+    marked = F.when(first & F.col("line").startswith(_MARK), F.concat(F.lit(_MARK), "line")).otherwise(F.col("line"))
+    lines.select(marked.alias("line")).write.mode("errorifexists").text(path)
 
 
 def read_stats_lines(spark: SparkSession, paths: str | Iterable[str], run_id: int | None = None) -> DataFrame:

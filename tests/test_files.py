@@ -87,6 +87,14 @@ def test_text_round_trip_is_exact(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
+def test_first_word_keeps_its_byte_order_mark(spark, scratch):
+    stats = M.word_statistics(texts(spark, ["\ufeffx \ufeffy \ufeff\ufeffz a"]))
+    write_stats_text(stats, f"{scratch}/marked", files=3, sort_within=True)
+    write_stats_text(stats.where("word <> 'a'").orderBy("word"), f"{scratch}/first")
+    assert set(as_dict(read_stats_text(spark, f"{scratch}/marked"))) == {"\ufeffx", "\ufeffy", "\ufeff\ufeffz", "a"}
+    assert set(as_dict(read_stats_text(spark, f"{scratch}/first"))) == {"\ufeffx", "\ufeffy", "\ufeff\ufeffz"}
+
+
 def test_text_sink_refuses_existing_folder(spark, scratch):
     df = M.word_statistics(texts(spark, ["a b"]))
     write_stats_text(df, f"{scratch}/out")
