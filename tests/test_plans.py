@@ -37,8 +37,9 @@ def test_group_filter_reaches_the_scan(spark, tables_medium, capsys):
 def test_frequent_words_scan_once(spark, tables_medium, capsys):
     plan = _plan(Q.frequent_words_approx(spark, tables_medium), capsys)
     assert "Python" not in plan
-    # The paragraph total is a scalar subquery over the same aggregation, not a join.
-    assert "Join" not in plan and "Subquery" in plan
+    # The text is read once, and only summaries are shuffled, never the words.
+    assert "Join" not in plan and len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+    assert "approx_top_k_combine" in plan and not re.search(r"hashpartitioning\(word", plan)
 
 
 def test_range_vocabulary_reaches_the_scan(spark, tables_medium, capsys):
