@@ -3,7 +3,8 @@
 Vectors are centred on their group's mean first, which keeps the sums of
 products exact enough however far from zero the group lies. The products are
 summed where the rows lie, so a very large group is spread over many tasks, and
-those sums are added up position by position like any other vectors. What is left for each group is one matrix as wide as its vectors.
+those sums are added up position by position like any other vectors. What is
+left for each group is one matrix as wide as its vectors.
 """
 
 from __future__ import annotations
