@@ -9,10 +9,10 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from lexstats.plans import corpus, earlier_runs, keyed, outputs, phrases, vector_tables, word_patterns, word_use
+from lexstats.plans import corpus, earlier_runs, keyed, outputs, phrases, vector_tables, word_patterns, word_relations, word_use
 
 SQL_DIR = Path(corpus.__file__).parent / "sql"
-MODULES = [corpus, keyed, earlier_runs, vector_tables, outputs, word_patterns, word_use, phrases]
+MODULES = [corpus, keyed, earlier_runs, vector_tables, outputs, word_patterns, word_relations, word_use, phrases]
 TABLES = ["corpus_lines", "keyed_records", "stat_lines", "saved_stats", "count_vectors", "weight_vectors"]
 
 
