@@ -16,6 +16,8 @@ generalised to the kind of term it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,19 +59,49 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it in its lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _in_blocks(items: Column, build: Callable[[Column], Column]) -> Column:
+    """``build`` of the items dealt into about as many blocks as each block has items."""
+
+    def blocks(all_items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_items))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(all_items), size), lambda low: F.slice(all_items, low, size))
+
+    return _let(items, lambda all_items: _let(blocks(all_items), build))
+
+
+def _with_before(items: Column, value: Callable[[Column], Column], merge: Callable[[Column, Column], Column]) -> Column:
+    """``item, before`` for each item: the values of all items before it, merged; 0 for the first.
+
+    Blocks are merged first, so that an array of n items takes n * sqrt(n) steps and not n * n. ``items`` isn't empty.
+    """
+    fold = lambda numbers, start: F.aggregate(numbers, start, merge)
+    first = lambda numbers, count: F.slice(numbers, F.lit(1), count)
+
+    def build(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: fold(F.transform(block, value), F.lit(0)))
+        inside = lambda block, start: _let(F.transform(block, value), lambda numbers: F.transform(block, lambda item, i: F.struct(item.alias("item"), fold(first(numbers, i), start).alias("before"))))
+        return _let(totals, lambda sums: F.flatten(F.transform(blocks, lambda block, k: _let(fold(first(sums, k), F.lit(0)), lambda start: inside(block, start)))))
+
+    return _in_blocks(items, build)
+
+
 def located(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` in order, as ``start, end, value`` in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    state = "struct<at:int,spans:array<struct<start:int,end:int,value:string>>>"
-    steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    empty = F.struct(F.lit(0), F.array()).cast(state)
+    steps = lambda values: F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(values)), values, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value")))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + x["gap"]
-        end = start + F.length(x["value"])
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))).alias("spans")).cast(state)
+    def place(step: Column) -> Column:
+        start = step["before"] + step["item"]["gap"]
+        return F.struct(start.alias("start"), (start + step["item"]["size"]).alias("end"), step["item"]["value"].alias("value"))
 
-    return F.when(F.size(found) > 0, F.aggregate(steps, empty, step)["spans"]).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    placed = lambda values: F.transform(_with_before(steps(values), lambda s: s["gap"] + s["size"], lambda a, b: a + b), place)
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return _let(found, lambda values: F.when(F.size(values) > 0, placed(values)).otherwise(none))
 
 
 def _of_kind(text: Column, number: int) -> Column:
@@ -88,16 +120,41 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
+def _windows(text: Column, spans: Column) -> Column:
+    """``s, left, right`` for each span: the text on both sides, one character more than ``REACH`` where there is as much."""
+
+    def build(blocks: Column) -> Column:
+        # Each block of spans works on its own stretch of the text, so that no span counts from the text's start.
+        def windows(block: Column) -> Column:
+            low = F.greatest(F.get(block, F.lit(0))["start"] - REACH - 1, F.lit(0))
+            high = F.array_max(F.transform(block, lambda s: s["end"])) + REACH + 1
+            stretch = F.struct(low.alias("low"), F.substring(text, low + 1, high - low).alias("text"))
+
+            def window(s: Column, part: Column) -> Column:
+                left = F.greatest(s["start"] - REACH - 1, F.lit(0))
+                return F.struct(
+                    s.alias("s"),
+                    F.substring(part["text"], left - part["low"] + 1, s["start"] - left).alias("left"),
+                    F.substring(part["text"], s["end"] - part["low"] + 1, F.lit(REACH + 1)).alias("right"),
+                )
+
+            return _let(stretch, lambda part: F.transform(block, lambda s: window(s, part)))
+
+        return F.flatten(F.transform(blocks, windows))
+
+    return _in_blocks(F.array_sort(spans, lambda a, b: a["start"] - b["start"]), build)
+
+
 def _surroundings(found: DataFrame) -> DataFrame:
     """``text_key, entity, place, around``: the text on both sides of each identifier, without cut words."""
-    one = found.select("text_key", "text", F.explode("spans").alias("s"))
+    one = found.select("text_key", F.explode(_windows(F.col("text"), F.col("spans"))).alias("w")).select("text_key", "w.*")
     entity = F.concat_ws(":", F.col("s.kind"), F.when(F.col("s.kind") == 0, F.lower("s.value")).otherwise(F.regexp_replace("s.value", "[^0-9.]", "")))
     # One more character tells whether the window cuts a word; it goes with what it cuts.
-    start, end = F.col("s.start"), F.col("s.end")
-    left = F.when(start > REACH, F.regexp_replace(F.substring("text", start - REACH, F.lit(REACH + 1)), rf"(?s)\A(?:{WORD}|.)", "")).otherwise(F.substring("text", F.lit(1), start))
-    right = F.substring("text", end + 1, F.lit(REACH + 1))
-    right = F.when(F.length(right) > REACH, F.regexp_replace(right, rf"(?s)(?:{WORD}|.)\z", "")).otherwise(right)
-    return one.select("text_key", entity.alias("entity"), F.xxhash64(left, right).alias("place"), F.concat_ws(" ", left, right).alias("around"))
+    left = F.when(F.length("left") > REACH, F.regexp_replace("left", rf"(?s)\A(?:{WORD}|.)", "")).otherwise(F.col("left"))
+    right = F.when(F.length("right") > REACH, F.regexp_replace("right", rf"(?s)(?:{WORD}|.)\z", "")).otherwise(F.col("right"))
+    near = one.select("text_key", entity.alias("entity"), F.xxhash64(left, right).alias("place"), F.concat_ws(" ", left, right).alias("around"))
+    # A text that repeats an identifier is one place, or its common words would seem to disclose it.
+    return near.withColumn("place", F.min("place").over(Window.partitionBy("text_key", "entity")))
 
 
 def _met(found: DataFrame, near: DataFrame, support: int) -> DataFrame:
@@ -179,9 +236,19 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", su
     more = F.transform("terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), broader(t).alias("label")))
     found = found.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.sort_array(F.concat(cuts, more)).alias("__cuts"))
     text = F.col(text_col)
-    # Each piece is the text between the furthest end so far and the next cut, then the cut's label.
-    state = "struct<at:int,out:array<string>>"
-    step = lambda acc, c: F.when(c["start"] >= acc["at"], F.struct(c["end"].alias("at"), F.concat(acc["out"], F.array(F.substring(text, acc["at"] + 1, c["start"] - acc["at"]), c["label"])).alias("out")).cast(state)).otherwise(F.struct(F.greatest(acc["at"], c["end"]).alias("at"), acc["out"].alias("out")).cast(state))
-    clean = F.aggregate("__cuts", F.struct(F.lit(0), F.array()).cast(state), step, lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
+    # A cut that begins inside an earlier one is part of it.
+    kept = F.filter(_with_before(F.col("__cuts"), lambda c: c["end"], lambda a, b: F.greatest(a, b)), lambda c: c["item"]["start"] >= c["before"])
+
+    def cut_out(blocks: Column) -> Column:
+        # Each block of cuts works on its own stretch of the text, so that no cut counts from the text's start.
+        def block_text(block: Column) -> Column:
+            low = F.get(block, F.lit(0))["before"]
+            stretch = F.substring(text, low + 1, F.element_at(block, -1)["item"]["start"] - low)
+            return _let(F.struct(low.alias("low"), stretch.alias("text")), lambda s: F.array_join(F.transform(block, lambda c: F.concat(F.substring(s["text"], c["before"] - s["low"] + 1, c["item"]["start"] - c["before"]), c["item"]["label"])), ""))
+
+        return F.array_join(F.transform(blocks, block_text), "")
+
+    rest = F.substring(text, F.array_max(F.transform("__cuts", lambda c: c["end"])) + 1, F.length(text))
+    clean = F.concat(_in_blocks(kept, cut_out), rest)
     joined = docs.withColumn("__text_key", F.xxhash64(F.coalesce(text, F.lit("")))).join(found, (F.col(id_col) == F.col("__id")) & (F.col("__text_key") == F.col("__key")), "left")
     return joined.withColumn(text_col, F.when(F.col("__cuts").isNull(), text).otherwise(clean)).drop("__text_key", *found.columns)

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexstats.llm import exact_dedup, filter_audit, language_id, language_model, near_dedup, neighbours, packing, privacy, repeated_passages, segmentation, source_divergence, token_files
+from lexstats.llm import exact_dedup, filter_audit, language_id, language_model, near_dedup, neighbours, packing, privacy, repeated_passages, secrets, segmentation, source_divergence, token_files
+from lexstats.llm.secret_examples import example_findings
 from lexstats.session import new_work_dir
 
 
@@ -66,6 +67,12 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(F.concat(base, terms), ",").alias("spans"))
 
 
+def credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in all documents, told from harmless strings by what made-up examples look like."""
+    docs = _documents(spark, tables_dir)
+    return secrets.find_secrets(docs, example_findings(docs))
+
+
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable every document is to a model of nine tenths of them."""
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
