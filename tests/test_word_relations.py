@@ -1,9 +1,14 @@
-"""Misspellings against a comparison of all pairs of words."""
+"""Misspellings and shared paragraphs against a comparison of all pairs of words."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import combinations
 
+import pyarrow as pa
+
+from lexstats.plans import word_relations
 from lexstats.plans.word_relations import misspellings
 
 
@@ -33,3 +38,18 @@ def test_misspellings_of_short_and_long_words(spark):
             want[w] = (n, v, -m)
     got = misspellings(spark.createDataFrame(list(counts.items()), "word string, para_count long")).collect()
     assert {r[0]: tuple(r[1:]) for r in got} == want and any(len(w) > 64 for w in want)
+
+
+def test_pairs_are_counted_over_many_lists(monkeypatch):
+    # So few at a time that lists are counted in several steps, and some steps hold several lists.
+    monkeypatch.setattr(word_relations, "_PAIRS", 40)
+    rng = random.Random(6)
+    lists = [sorted(rng.sample(range(30), rng.choice([0, 1, 2, 5, 25]))) for _ in range(90)]
+    batches = [pa.record_batch([pa.array(lists[i : i + 30], pa.list_(pa.int32()))], names=["ids"]) for i in (0, 30, 60)]
+    got, rows = Counter(), 0
+    for batch in word_relations._count_pairs(iter(batches)):
+        rows += batch.num_rows
+        for r in batch.to_pylist():
+            got[r["a"], r["b"]] += r["both"]
+    want = Counter(p for ids in lists for p in combinations(ids, 2))
+    assert got == want and rows < want.total()
