@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexstats.functions.text import sorted_run_starts, words
+from lexstats.session import new_work_dir
 
 #: Bytes of a row group: what a search reads at least for each word.
 ROW_GROUP = 8 * 1024 * 1024
@@ -34,8 +35,12 @@ def write_word_index(paragraphs: DataFrame, path: str, ids: Sequence[str], text:
         F.get("placed", start)["word"].alias("word"),
         F.slice("placed", start + 1, F.coalesce(F.get("starts", i + 1), F.size("placed")) - start)["pos"].alias("positions"),
     )
-    entries = placed.select(*ids, F.inline_outer(F.transform("starts", entry))).where(F.col("word").isNotNull())
-    ordered = entries.select("word", *ids, "positions").repartitionByRange("word", *ids).sortWithinPartitions("word", *ids)
+    entries = placed.select(*ids, F.inline_outer(F.transform("starts", entry))).where(F.col("word").isNotNull()).select("word", *ids, "positions")
+    # Stored first, since finding the ranges reads all rows once more, which would split every text again.
+    found = new_work_dir(paragraphs.sparkSession, "word-entries")
+    entries.write.parquet(found)
+    stored = paragraphs.sparkSession.read.schema(entries.schema).parquet(found)
+    ordered = stored.repartitionByRange("word", *ids).sortWithinPartitions("word", *ids)
     ordered.write.mode("append").option("parquet.block.size", ROW_GROUP).parquet(path)
 
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexstats.operators import words as W
 from lexstats.operators.phrases import repeated_phrases
@@ -70,3 +71,16 @@ def test_search_reads_only_the_files_of_its_words(spark, scratch, capsys):
     assert "In(word, [a,zzz])" in capsys.readouterr().out
     stored = [r.word for r in spark.read.parquet(f"{scratch}/index").where("id < 5").collect()]
     assert Counter(stored) == Counter("abac")
+
+
+def test_index_reads_every_text_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    texts = spark.range(300).select("id", seen.asNondeterministic()(F.concat(F.lit("row "), "id")).alias("text"))
+    write_word_index(texts, f"{scratch}/index", ["id"])
+    assert read.value == 300 and spark.read.parquet(f"{scratch}/index").count() == 600
