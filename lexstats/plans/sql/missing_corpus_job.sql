@@ -1,4 +1,5 @@
 -- The likeliest corpus of every line without one, by naive Bayes over the words of the other lines.
+-- Each word's chance is taken times the vocabulary's size, the same for all corpora, so that sums stay small and lose no digits.
 WITH lines AS (
     SELECT corpus, regexp_split_to_array(text, '\r\n|\r|\n') AS a FROM corpus_lines WHERE text IS NOT NULL
 ),
@@ -28,7 +29,7 @@ tokens AS (
     FROM (SELECT r, unnest(regexp_extract_all(lower(regexp_replace(replace(replace(regexp_replace(text, '--|[.,"_;:?]', ' ', 'g'), '[', ' ['), 'İ', 'i' || chr(775)), '([\p{Lu}\p{Ll}\p{Lt}]\p{M}*)Σ(\p{M}*)([^\p{L}\p{M}'']|''[^\p{L}]|''$|$)', '\1ς\2\3', 'g')), '[^ \t\n\r\f]+')) AS word FROM asked) SEMI JOIN vocabulary USING (word) GROUP BY r, word
 ),
 scored AS (
-    SELECT r, line_id, s.corpus, ln(s.n / (SELECT sum(n) FROM sizes)) + coalesce(sum(tf * ln((coalesce(c, 0) + 1) / (t + (SELECT count(*) FROM vocabulary)))), 0) AS score
+    SELECT r, line_id, s.corpus, ln(s.n / (SELECT sum(n) FROM sizes)) + coalesce(sum(tf * ln((coalesce(c, 0) + 1) / ((t + (SELECT count(*) FROM vocabulary)) / (SELECT count(*) FROM vocabulary)))), 0) AS score
     FROM asked CROSS JOIN sizes s LEFT JOIN tokens USING (r) LEFT JOIN words ON words.corpus = s.corpus AND words.word = tokens.word
     GROUP BY r, line_id, s.corpus, s.n
 ),

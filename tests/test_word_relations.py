@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -53,3 +54,10 @@ def test_pairs_are_counted_over_many_lists(monkeypatch):
             got[r["a"], r["b"]] += r["both"]
     want = Counter(p for ids in lists for p in combinations(ids, 2))
     assert got == want and rows < want.total()
+
+
+def test_unplaced_lines_are_added_up_where_their_words_meet(spark, tables_small, capsys):
+    word_relations.missing_corpus_job(spark, tables_small).explain()
+    plan = capsys.readouterr().out
+    # Dealt by line and collection, every task would hold sums for a part of every line.
+    assert re.search(r"hashpartitioning\(row#\d+L, \d+\)", plan) and not re.search(r"hashpartitioning\(row#\d+L, \w+#", plan)
