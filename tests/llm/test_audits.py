@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexstats.llm import filter_audit, repeated_passages, source_divergence
 
@@ -136,3 +137,19 @@ def test_source_divergence(docs, rows, min_docs, top, block, monkeypatch):
 
 def test_source_divergence_of_an_empty_table(spark):
     assert source_divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_source_divergence_reads_every_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    text = seen.asNondeterministic()(F.concat(F.lit("Ähre WORD-a"), "id")).alias("text")
+    docs = spark.range(40).select("id", text, F.lit("de").alias("lang"), F.concat(F.lit("s"), F.col("id") % 2).alias("source"))
+    groups, counts = source_divergence.term_counts(docs)
+    assert {tuple(r) for r in groups.collect()} == {("de", "s0", 60), ("de", "s1", 60)}
+    assert {(r.source, r.term, r["count"]) for r in counts.collect()} == {(s, t, 20) for s in ("s0", "s1") for t in ("Ähre", "word", "a")}
+    assert read.value == 40
