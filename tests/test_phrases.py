@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lexstats.operators import phrases as phrase_mining
 from lexstats.operators import words as W
 from lexstats.operators.phrases import repeated_phrases
 from lexstats.plans import corpus, phrases
@@ -44,6 +45,28 @@ def test_repeated_phrases(spark):
     assert repeated_phrases(tokens.limit(0), ["line_id", "para_no"]).count() == 0
 
 
+def test_repeated_phrases_read_every_word_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(word):
+        read.add(1)
+        return word
+
+    # Blocks and batches that end inside paragraphs.
+    monkeypatch.setattr(phrase_mining, "BLOCK", 20)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        lines = {i: ["a", "b", "c", "a", "b"][: 2 + i % 4] * (1 + i % 3) for i in range(30)}
+        rows = [(i, p, w) for i, words in lines.items() for p, w in enumerate(words)]
+        tokens = spark.createDataFrame(rows, "id long, pos long, word string").withColumn("word", seen.asNondeterministic()("word"))
+        got = repeated_phrases(tokens, ["id"], 4).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.phrase: tuple(r)[1:] for r in got} == _closed_phrases(lines, 4)
+    assert read.value == len(rows)
+
+
 def _tokens(spark, folder) -> dict:
     lines = defaultdict(list)
     for r in corpus.tokenize(spark, folder).orderBy("pos").collect():
